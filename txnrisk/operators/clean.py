@@ -24,26 +24,37 @@ def flag_outlier(df: DataFrame, threshold: float = OUTLIER_THRESHOLD,
                          F.when(F.col(col) > threshold, F.lit(1)).otherwise(F.lit(0)))
 
 
-def _rank_fields(df: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """Sort fields of the survivor order, smallest first.
+def survivor_order(df: DataFrame, keys: Sequence[str]) -> list[tuple[str, bool]]:
+    """Survivor order as (column, descending): highest fraud_label, highest
+    amount, smallest transaction_type, then the remaining columns ascending."""
+    first = [("fraud_label", True), ("amount", True), ("transaction_type", False)]
+    order = [(c, d) for c, d in first if c in df.columns and c not in keys]
+    taken = set(keys) | {c for c, _ in order}
+    return order + [(c, False) for c in df.columns if c not in taken]
 
-    Highest fraud_label first (NULL last), highest amount, then smallest
-    transaction_type and the remaining columns ascending, NULLs last.
-    """
+
+def _sort_key(order: Sequence[tuple[str, bool]]) -> Column:
+    """A struct whose ascending order is the wanted row order, NULLs last."""
     fields: list[Column] = []
-    first = [("fraud_label", True), ("amount", True), ("transaction_type", False)]
-    used = set(keys)
-    for name, descending in first:
-        if name in df.columns:
-            c = F.col(name)
-            fields.append(c.isNull())
-            fields.append(-c.cast("double") if descending else c)
-            used.add(name)
-    for name in df.columns:
-        if name not in used:
-            fields.append(F.col(name).isNull())
-            fields.append(F.col(name))
-    return [f.alias(f"_r{i}") for i, f in enumerate(fields)]
+    for i, (name, descending) in enumerate(order):
+        c = F.col(name)
+        fields.append(c.isNull().alias(f"_n{i}"))
+        if descending:
+            c = -c.cast("double") if name != "transaction_type" else c
+        fields.append(c.alias(f"_v{i}"))
+    return F.struct(*fields)
+
+
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]],
+               payload: Sequence[str] | None = None, name: str = "_best") -> Column:
+    """Aggregate picking, per group, the payload of the first row in ``order``.
+
+    Descending columns must be numeric. A grouped ``min`` over a struct is
+    combined partially before the shuffle, so no group is ever gathered whole.
+    """
+    payload = list(payload if payload is not None else [c for c in df.columns if c not in keys])
+    return F.min(F.struct(_sort_key(order).alias("_k"),
+                          *[F.col(c) for c in payload])).alias(name)
 
 
 def dedupe_transactions(df: DataFrame,
@@ -58,7 +69,6 @@ def dedupe_transactions(df: DataFrame,
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(F.struct(*_rank_fields(df, keys)).alias("r"),
-                          *[F.col(c) for c in payload])).alias("_best")
+    best = keep_first(df, keys, survivor_order(df, keys), payload)
     return df.groupBy(*keys).agg(best).select(
         *keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
