@@ -13,6 +13,11 @@ def raw_swipes(spark: SparkSession, folder: str) -> DataFrame:
     return feeds(spark, folder, "card_swipes")["card_swipes"]
 
 
+def card_swipes_deduped(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trans_num, NULL and NaN amounts read as 0.0 (lazy)."""
+    return C.dedupe_swipes(raw_swipes(spark, folder))
+
+
 def swipes(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated swipes, checkpointed: the sequence reports read them at
     several levels."""
