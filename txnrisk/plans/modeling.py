@@ -16,24 +16,12 @@ from txnrisk.session import cut_lineage, work_root
 from txnrisk.sources.layers import overwrite_layer, read_layer
 
 SEED = 42
-NUMERIC = [F.col(c) for c in ("amount", "hour_of_day", "day_of_week", "is_weekend",
-                              "tx_velocity", "is_outlier", "card_merchant_dist")]
 
 
 def model_path(spark: SparkSession, folder: str, name: str = "model") -> str:
     return f"{work_root(spark, folder)}/{name}"
 
 
-def complete_features():
-    """Rows whose seven numeric features are all present and not NaN."""
-    cond = None
-    for c in ("amount", "hour_of_day", "day_of_week", "is_weekend", "tx_velocity",
-              "is_outlier", "card_merchant_dist"):
-        ok = F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-        cond = ok if cond is None else cond & ok
-    return cond
-
-
 def train_on(gold: DataFrame, path: str, fraction: float = 0.15,
              seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Sample, split 80/20, fit on the training side, save, evaluate on the
