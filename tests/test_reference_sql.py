@@ -18,6 +18,8 @@ from txnrisk.plans import (
 )
 
 CASES = [
+    (layers.conform_card_geo, layers_sql.CONFORM_CARD_GEO_SQL),
+    (layers.conform_mobile_money, layers_sql.CONFORM_MOBILE_MONEY_SQL),
     (activity.busiest_cell_transactions, activity.BUSIEST_CELL_TRANSACTIONS_SQL),
     (activity.cell_velocity_peaks, activity.CELL_VELOCITY_PEAKS_SQL),
 ]

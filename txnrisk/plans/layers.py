@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.clean import dedupe_transactions, flag_outlier, impute_defaults
-from txnrisk.operators.conform import (
-    conform_card_anon,
-    conform_card_geo,
-    conform_mobile_money,
-    union_feeds,
-)
+from txnrisk.operators.conform import conform_card_anon as _conform_card_anon
+from txnrisk.operators.conform import conform_card_geo as _conform_card_geo
+from txnrisk.operators.conform import conform_mobile_money as _conform_mobile_money
+from txnrisk.operators.conform import union_feeds
 from txnrisk.operators.features import build_features as add_features
 from txnrisk.operators.sampling import rebalance_classes
 from txnrisk.schemas import FEATURE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, column_names
@@ -35,14 +33,14 @@ def silver_from_feeds(card: DataFrame | None = None, anon: DataFrame | None = No
     aggregation; anonymised rows carry ids unique by construction, so they
     skip that shuffle and are unioned after it.
     """
-    keyed = [conform_card_geo(card)] if card is not None else []
+    keyed = [_conform_card_geo(card)] if card is not None else []
     if wallet is not None:
-        keyed.append(conform_mobile_money(wallet))
+        keyed.append(_conform_mobile_money(wallet))
     parts = []
     if keyed:
         parts.append(dedupe_transactions(impute_defaults(union_feeds(*keyed))))
     if anon is not None:
-        parts.append(impute_defaults(conform_card_anon(anon)))
+        parts.append(impute_defaults(_conform_card_anon(anon)))
     return flag_outlier(union_feeds(*parts)).select(*SILVER)
 
 
@@ -99,3 +97,18 @@ def build_gold(spark: SparkSession, folder: str, out: str | None = None,
     path = out or f"{work_root(spark, folder)}/gold"
     replace_layer(gold_frame(spark, folder, rate, seed), path)
     return read_layer(spark, path, schema=GOLD_SCHEMA)
+
+
+def conform_card_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """Geo-tagged card swipes on the common schema, before imputation."""
+    return _conform_card_geo(feeds(spark, folder, "card_swipes")["card_swipes"])
+
+
+def conform_card_anon(spark: SparkSession, folder: str) -> DataFrame:
+    """Anonymised card rows on the common schema, with stable surrogate ids."""
+    return _conform_card_anon(feeds(spark, folder, "anon_card_txns")["anon_card_txns"])
+
+
+def conform_mobile_money(spark: SparkSession, folder: str) -> DataFrame:
+    """Mobile-money rows on the common schema, ids from step and originator."""
+    return _conform_mobile_money(feeds(spark, folder, "wallet_txns")["wallet_txns"])

@@ -91,3 +91,20 @@ FROM h
 
 FEATURES_SQL = features_sql(SILVER_SQL)
 CARD_FEATURES_SQL = features_sql(CARD_SILVER_SQL)
+
+CONFORM_CARD_GEO_SQL = """
+SELECT trans_num AS transaction_id,
+       CAST(strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS "timestamp",
+       amt AS amount, category AS transaction_type, is_fraud AS fraud_label,
+       'kaggle_primary' AS source_tag, lat, long, merch_lat, merch_long
+FROM card_swipes
+"""
+
+CONFORM_MOBILE_MONEY_SQL = """
+SELECT CAST(step AS VARCHAR) || nameOrig AS transaction_id,
+       TIMESTAMP '2019-01-01 00:00:00' + to_hours(CAST(step AS BIGINT)) AS "timestamp",
+       amount, "type" AS transaction_type, isFraud AS fraud_label, 'paysim' AS source_tag,
+       CAST(NULL AS DOUBLE) AS lat, CAST(NULL AS DOUBLE) AS long,
+       CAST(NULL AS DOUBLE) AS merch_lat, CAST(NULL AS DOUBLE) AS merch_long
+FROM wallet_txns
+"""
