@@ -151,3 +151,30 @@ def approx_distinct_cards_per_merchant(card: DataFrame, lg_k: int = 14) -> DataF
     return card.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("swipes"),
         F.hll_sketch_estimate(F.hll_sketch_agg("cc_num", lg_k)).alias("cards_estimate"))
+
+
+def impossible_travel_swipes(swipes: DataFrame, max_kmh: float = 800.0) -> DataFrame:
+    """Swipes whose merchant lies further from the card's previous swipe than
+    ``max_kmh`` allows in the time between them (a card used in two places).
+
+    Swipes in the same second as the previous one are flagged when their
+    merchants differ at all; ``speed_kmh`` is then NULL.
+    """
+    out = time_since_last_swipe(swipes)
+    secs, hop = F.col("seconds_since_prev"), F.col("merchant_hop_km")
+    speed = F.when(secs > 0, hop / (secs / 3600.0))
+    flagged = (F.col("prev_trans_num").isNotNull()
+               & (((secs > 0) & (speed > max_kmh)) | ((secs == 0) & (hop > 0))))
+    return out.filter(flagged).select("trans_num", "cc_num", "prev_trans_num", "seconds_since_prev",
+                                      "merchant_hop_km", speed.alias("speed_kmh"))
+
+
+def merchant_category_mix(swipes: DataFrame) -> DataFrame:
+    """Per merchant and UTC month: swipes per category (exact strings, NULL its
+    own group) and their share of the merchant's swipes that month."""
+    month = F.trunc(F.to_date(F.timestamp_seconds("unix_time")), "month").alias("month")
+    per = swipes.groupBy("merchant", month, "category").agg(F.count(F.lit(1)).alias("swipes"))
+    total = per.groupBy("merchant", "month").agg(F.sum("swipes").alias("_total"))
+    return per.join(total, ["merchant", "month"]).select(
+        "merchant", "month", "category", "swipes",
+        (F.col("swipes") / F.col("_total")).alias("share"))

@@ -67,3 +67,13 @@ def merchant_fraud_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_cards_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
     """Swipes and an estimate of distinct cards per merchant."""
     return C.approx_distinct_cards_per_merchant(raw_swipes(spark, folder))
+
+
+def impossible_travel_swipes(spark: SparkSession, folder: str) -> DataFrame:
+    """Swipes implying travel faster than 800 km/h since the card's last swipe."""
+    return C.impossible_travel_swipes(swipes(spark, folder))
+
+
+def merchant_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly category mix of each merchant's swipes, to spot drifting merchants."""
+    return C.merchant_category_mix(C.dedupe_swipes(raw_swipes(spark, folder)))

@@ -108,3 +108,23 @@ SELECT CAST(row_number() OVER (ORDER BY fraud_swipes DESC, fraud_amt DESC, merch
        CASE WHEN lab > 0 THEN CAST(fraud_swipes AS DOUBLE) / lab END AS fraud_rate
 FROM m ORDER BY fraud_swipes DESC, fraud_amt DESC, merchant LIMIT 20
 """
+
+IMPOSSIBLE_TRAVEL_SWIPES_SQL = f"""
+SELECT trans_num, cc_num, prev_trans_num, seconds_since_prev, merchant_hop_km,
+       CASE WHEN seconds_since_prev > 0 THEN merchant_hop_km / (seconds_since_prev / 3600.0) END
+         AS speed_kmh
+FROM ({TIME_SINCE_LAST_SWIPE_SQL}) x
+WHERE prev_trans_num IS NOT NULL
+  AND ((seconds_since_prev > 0 AND merchant_hop_km / (seconds_since_prev / 3600.0) > 800.0)
+       OR (seconds_since_prev = 0 AND merchant_hop_km > 0))
+"""
+
+MERCHANT_CATEGORY_MIX_SQL = f"""
+WITH p AS (
+  SELECT merchant, CAST(date_trunc('month', to_timestamp(unix_time)) AS DATE) AS month, category,
+         count(*) AS swipes
+  FROM ({SWIPES_SQL}) s GROUP BY 1, 2, 3)
+SELECT merchant, month, category, swipes,
+       swipes / CAST(sum(swipes) OVER (PARTITION BY merchant, month) AS DOUBLE) AS share
+FROM p
+"""
