@@ -20,7 +20,7 @@ def test_batch_reruns_identically_and_audits(spark):
     assert audit1["bronze_card_swipes"] == spark.read.parquet(f"{folder}/card_swipes.parquet").count()
     for p in first:
         assert 0.75 <= p[5] <= 1.0 and p[6] == 1.0
-    cols = batch.layer_columns(spark, root)
+    cols = batch.audit_columns(spark, root)
     assert cols.filter("NOT matches_declared").count() == 0
 
 

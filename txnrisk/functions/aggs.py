@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 MONEY = "decimal(20,2)"
 
 
+def cast_amount(col: Column, strict: bool = True) -> Column:
+    """Amount as a double. Under ANSI mode a malformed text amount fails the
+    job; ``strict=False`` turns it into NULL instead."""
+    return col.cast("double") if strict else col.try_cast("double")
+
+
 def money(col: Column) -> Column:
     """A double amount as an exact two-decimal value (NaN and NULL become NULL)."""
     return F.when(F.isnan(col), F.lit(None)).otherwise(col).cast(MONEY)

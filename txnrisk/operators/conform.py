@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.aggs import cast_amount
 from txnrisk.functions.ids import composite_id, content_digest
 from txnrisk.functions.timecols import offset_timestamp, parse_timestamp
 from txnrisk.schemas import (
@@ -35,7 +36,7 @@ def _conformed(transaction_id: Column, timestamp: Column, amount: Column,
     return [
         transaction_id.cast("string").alias("transaction_id"),
         timestamp.alias("timestamp"),
-        amount.cast("double").alias("amount"),
+        cast_amount(amount).alias("amount"),
         transaction_type.cast("string").alias("transaction_type"),
         fraud_label.cast("int").alias("fraud_label"),
         F.lit(tag).alias("source_tag"),

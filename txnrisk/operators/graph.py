@@ -50,9 +50,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         edges.select(F.col("v").alias("node"))).distinct()
     current = cut_lineage(_canonical(edges))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_canonical(_small_star(_canonical(_large_star(current)))))
-        changed = (nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        # Both stars emit distinct (larger, smaller) pairs, so no re-canonicalising.
+        nxt = cut_lineage(_small_star(_large_star(current)))
+        a = nxt.withColumn("_new", F.lit(True))
+        b = current.withColumn("_old", F.lit(True))
+        changed = (a.join(b, ["u", "v"], "full_outer")
+                   .filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
         current = nxt
         if changed == 0:
             break

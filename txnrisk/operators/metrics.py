@@ -123,6 +123,15 @@ def auc_binned(scored: DataFrame, score: str = "fraud_probability", label: str =
     return spark.createDataFrame([(value,)], StructType([StructField("value", DoubleType())]))
 
 
+def auc_roc(scored: DataFrame, bins: int = 1000, score: str = "fraud_probability",
+            label: str = "fraud_label") -> DataFrame:
+    """ROC AUC: binned to ``bins`` curve points as Spark's evaluator does by
+    default, or exact (ties averaged) with ``bins=0``."""
+    if bins == 0:
+        return auc_exact(scored, score, label)
+    return auc_binned(scored, score, label, bins)
+
+
 def _value_or_null(fn: Callable[[], DataFrame]) -> float | None:
     try:
         row = fn().first()

@@ -68,6 +68,12 @@ def forest(num_trees: int = 30, max_depth: int = 8, seed: int = 42,
                                   maxDepth=max_depth, seed=seed, impurity="gini", maxBins=32)
 
 
+def train_forest(df: DataFrame, num_trees: int = 30, max_depth: int = 8, seed: int = 42,
+                 label: str = LABEL):
+    """Fit the forest alone on rows that already carry a ``features`` vector."""
+    return forest(num_trees, max_depth, seed, label).fit(stable_layout(df))
+
+
 def encoding_pipeline() -> Pipeline:
     return Pipeline(stages=[category_key(), index_category(), one_hot(), assemble_features()])
 

@@ -18,7 +18,7 @@ from txnrisk.functions.aggs import count_where
 from txnrisk.operators.features import build_features
 from txnrisk.operators.sampling import rebalance_classes
 from txnrisk.plans.layers import silver_from_feeds
-from txnrisk.plans.modeling import train_on, write_scores
+from txnrisk.plans.modeling import train_job, score_job
 from txnrisk.operators.model import load_model
 from txnrisk.schemas import (
     ALERTS_SCHEMA,
@@ -91,8 +91,8 @@ def run_batch(spark: SparkSession, feeds: Mapping[str, str], root: str) -> DataF
     features = read_layer(spark, f"{root}/features", schema=FEATURE_SCHEMA)
     replace_layer(rebalance_classes(features), f"{root}/gold")
     gold = read_layer(spark, f"{root}/gold", schema=GOLD_SCHEMA)
-    train_on(gold, f"{root}/model")
-    write_scores(spark, load_model(f"{root}/model"), gold, f"{root}/scores", f"{root}/alerts")
+    train_job(gold, f"{root}/model")
+    score_job(spark, load_model(f"{root}/model"), gold, f"{root}/scores", f"{root}/alerts")
     return read_layer(spark, f"{root}/alerts", schema=ALERTS_SCHEMA)
 
 
@@ -135,10 +135,17 @@ def audit_layers(spark: SparkSession, root: str,
             rows.append((layer, "success", int(r["n"])))
         except Exception:
             rows.append((layer, "corrupt", None))
-    out = spark.createDataFrame(rows, "layer string, status string, row_count bigint")
-    exp = spark.createDataFrame([(k, v) for k, v in expected.items()],
+    audit = spark.createDataFrame(rows, "layer string, status string, row_count bigint")
+    return check_expected_counts(audit, expected)
+
+
+def check_expected_counts(audit: DataFrame, expected: Mapping[str, int]) -> DataFrame:
+    """Add each layer's expected row count and whether the audit matches it
+    (NULL when either is unknown); expectations never fail the audit."""
+    spark = audit.sparkSession
+    exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()],
                                 "layer string, expected_rows bigint")
-    return out.join(exp, "layer", "left").select(
+    return audit.join(exp, "layer", "left").select(
         "layer", "status", "row_count", "expected_rows",
         (F.col("row_count") == F.col("expected_rows")).alias("count_matches"))
 
@@ -149,7 +156,7 @@ def validate_layers(spark: SparkSession, folder: str, root: str | None = None) -
     return audit_layers(spark, _ensure_batch(spark, folder, root))
 
 
-def layer_columns(spark: SparkSession, root: str) -> DataFrame:
+def audit_columns(spark: SparkSession, root: str) -> DataFrame:
     """Every column of every layer: type, nullability, declared match and
     NULL count, one aggregation per layer."""
     declared = declared_schemas()
@@ -171,4 +178,4 @@ def layer_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def inspect_layer_schemas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Column listing of the seven layers of the batch over ``folder``."""
-    return layer_columns(spark, _ensure_batch(spark, folder, root))
+    return audit_columns(spark, _ensure_batch(spark, folder, root))

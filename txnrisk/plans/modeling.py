@@ -22,7 +22,7 @@ def model_path(spark: SparkSession, folder: str, name: str = "model") -> str:
     return f"{work_root(spark, folder)}/{name}"
 
 
-def train_on(gold: DataFrame, path: str, fraction: float = 0.15,
+def train_job(gold: DataFrame, path: str, fraction: float = 0.15,
              seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Sample, split 80/20, fit on the training side, save, evaluate on the
     held-out side. The split is materialised once so both sides come from
@@ -40,7 +40,7 @@ def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     """Write gold, fit the forest on a 15% sample's 80% side, save it and
     return its held-out metrics (metric, value)."""
     gold = build_gold(spark, folder)
-    return train_on(gold, model_path(spark, folder))[1]
+    return train_job(gold, model_path(spark, folder))[1]
 
 
 def load_or_train(spark: SparkSession, folder: str) -> PipelineModel:
@@ -49,11 +49,11 @@ def load_or_train(spark: SparkSession, folder: str) -> PipelineModel:
     try:
         return ML.load_model(path)
     except Exception:
-        train_on(build_gold(spark, folder), path)
+        train_job(build_gold(spark, folder), path)
         return ML.load_model(path)
 
 
-def write_scores(spark: SparkSession, model: PipelineModel, rows: DataFrame,
+def score_job(spark: SparkSession, model: PipelineModel, rows: DataFrame,
                  scores_path: str, alerts_path: str | None = None) -> DataFrame:
     """Score ``rows`` into a scores table, and alerts from the written scores."""
     overwrite_layer(project_scores(ML.score_transactions(model, rows)), scores_path, SCORES_SCHEMA)
@@ -69,7 +69,7 @@ def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
     model = load_or_train(spark, folder)
     gold = build_gold(spark, folder)
     root = work_root(spark, folder)
-    scores = write_scores(spark, model, gold, f"{root}/scores", f"{root}/alerts")
+    scores = score_job(spark, model, gold, f"{root}/scores", f"{root}/alerts")
     alerts = read_layer(spark, f"{root}/alerts", schema=ALERTS_SCHEMA)
     return scores.agg(F.count(F.lit(1)).alias("scored")).select(
         "scored", alerts.select(F.count(F.lit(1))).scalar().alias("alerts"))
@@ -78,7 +78,7 @@ def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def score_features_table(spark: SparkSession, folder: str) -> DataFrame:
     """Score the feature table before rebalancing: each transaction once."""
     model = load_or_train(spark, folder)
-    return write_scores(spark, model, features_frame(spark, folder),
+    return score_job(spark, model, features_frame(spark, folder),
                         f"{work_root(spark, folder)}/feature_scores")
 
 
@@ -86,7 +86,7 @@ def model_reload_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save as the training job does, reload, and count rows of the
     feature table scored differently by the two copies."""
     path = model_path(spark, folder)
-    fitted, _ = train_on(build_gold(spark, folder), path)
+    fitted, _ = train_job(build_gold(spark, folder), path)
     reloaded = ML.load_model(path)
     f = cut_lineage(features_frame(spark, folder))
     keys = ["transaction_id", "timestamp"]

@@ -21,11 +21,23 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    Start with about ``target_bytes`` per partition; adaptive execution then
+    coalesces small partitions and splits skewed ones at run time. For
+    100 TB this gives about 400,000 partitions before coalescing.
+    """
+    return max(minimum, -(-int(input_bytes) // target_bytes))
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session clock to UTC: hour, weekday and day features are UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
