@@ -61,3 +61,14 @@ def test_aggregate_streams_equal_batch(spark):
     vel = velocity.stream_cell_velocity(spark, src, root)
     want = layers.features_frame(spark, src).select("transaction_id", "timestamp", "tx_velocity")
     assert_same_bag(spark_rows(vel), spark_rows(want))
+
+
+def test_stream_reruns_change_nothing(spark):
+    src = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="streams-")
+    first = spark_rows(aggregates.stream_hourly_volume(spark, src, root))
+    again = spark_rows(aggregates.stream_hourly_volume(spark, src, root))
+    assert_same_bag(again, first)
+    v1 = spark_rows(velocity.stream_cell_velocity(spark, src, root))
+    v2 = spark_rows(velocity.stream_cell_velocity(spark, src, root))
+    assert_same_bag(v2, v1)

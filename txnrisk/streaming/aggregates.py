@@ -11,7 +11,7 @@ from txnrisk.plans.layers import build_silver
 from txnrisk.schemas import SILVER_SCHEMA, WALLET_SCHEMA, column_names
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.streaming.sources import feed_stream, table_stream
-from txnrisk.streaming.tables import path_exists, rewrite_partitions
+from txnrisk.streaming.tables import ensure_table, path_exists, rewrite_partitions
 
 
 def hourly_volume(stream: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = No
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
     silver_path = f"{root}/silver_batch"
-    build_silver(spark, folder, out=silver_path)
+    ensure_table(spark, silver_path, lambda p: build_silver(spark, folder, out=p))
     out = f"{root}/hourly_volume"
     q = (hourly_volume(table_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger))
          .writeStream.outputMode("complete").foreachBatch(_overwrite(out))

@@ -12,6 +12,7 @@ from txnrisk.schemas import ALERTS_SCHEMA, FEATURE_SCHEMA
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.sources.layers import read_layer
 from txnrisk.streaming.sources import table_stream
+from txnrisk.streaming.tables import ensure_table
 
 
 def start_alert_stream(spark: SparkSession, model, features_path: str, alerts_path: str,
@@ -34,7 +35,7 @@ def stream_score_alerts(spark: SparkSession, folder: str, root: str | None = Non
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
     features_path = f"{root}/features_batch"
-    build_features(spark, folder, out=features_path)
+    ensure_table(spark, features_path, lambda p: build_features(spark, folder, out=p))
     model = load_or_train(spark, folder)
     q = start_alert_stream(spark, model, features_path, f"{root}/alerts",
                            f"{root}/checkpoints/alerts", max_files_per_trigger=max_files_per_trigger)

@@ -66,3 +66,10 @@ def rewrite_partitions(spark: SparkSession, path: str, batch: DataFrame,
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def ensure_table(spark: SparkSession, path: str, build: Callable[[str], object]) -> None:
+    """Write a stream's input table once. A file stream treats its folder as
+    append-only, so an existing table is never rewritten under it."""
+    if not path_exists(spark, path):
+        build(path)

@@ -19,7 +19,7 @@ from txnrisk.plans.layers import build_silver
 from txnrisk.schemas import SILVER_SCHEMA
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.streaming.sources import table_stream
-from txnrisk.streaming.tables import path_exists, rewrite_partitions
+from txnrisk.streaming.tables import ensure_table, path_exists, rewrite_partitions
 
 PARTS = ["_day", "_cb"]
 CELL = ["lat_grid", "long_grid"]
@@ -79,7 +79,7 @@ def stream_cell_velocity(spark: SparkSession, folder: str, root: str | None = No
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
     silver_path = f"{root}/silver_batch"
-    build_silver(spark, folder, out=silver_path)
+    ensure_table(spark, silver_path, lambda p: build_silver(spark, folder, out=p))
     rows_path, out = f"{root}/velocity_rows", f"{root}/cell_velocity"
     stream = cell_rows(table_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger), buckets)
     q = (stream.writeStream.foreachBatch(_velocity_batch(rows_path, out, f"{root}/staging"))
