@@ -72,3 +72,20 @@ def test_stream_reruns_change_nothing(spark):
     v1 = spark_rows(velocity.stream_cell_velocity(spark, src, root))
     v2 = spark_rows(velocity.stream_cell_velocity(spark, src, root))
     assert_same_bag(v2, v1)
+
+
+def test_fine_grained_partitions_give_the_same_result(spark):
+    src = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="streams-")
+    vel = velocity.stream_cell_velocity(spark, src, root, buckets=3, period_days=1)
+    want = layers.features_frame(spark, src).select("transaction_id", "timestamp", "tx_velocity")
+    assert_same_bag(spark_rows(vel), spark_rows(want))
+    fan = aggregates.stream_dest_fan_in(spark, src, root, buckets=3, period_days=1)
+    wallet = spark.read.parquet(f"{src}/wallet_txns.parquet")
+    assert_same_bag(spark_rows(fan), spark_rows(dest_fan_in(wallet)))
+    path = f"{root}/silver_fine"
+    q = silver.start_silver_stream(spark, src, path, f"{root}/checkpoints/silver_fine",
+                                   f"{root}/staging", buckets=3, period="day")
+    q.awaitTermination()
+    assert_same_bag(spark_rows(silver.read_stream_silver(spark, path)),
+                    spark_rows(layers.silver_frame(spark, src)))

@@ -11,7 +11,14 @@ from txnrisk.plans.layers import build_silver
 from txnrisk.schemas import SILVER_SCHEMA, WALLET_SCHEMA, column_names
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.streaming.sources import feed_stream, table_stream
-from txnrisk.streaming.tables import ensure_table, path_exists, rewrite_partitions
+from txnrisk.streaming.tables import (
+    PERIOD_DAYS,
+    ensure_table,
+    input_bytes,
+    partition_grain,
+    path_exists,
+    rewrite_partitions,
+)
 
 
 def hourly_volume(stream: DataFrame) -> DataFrame:
@@ -58,9 +65,10 @@ def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = No
 FAN_IN_PARTS = ["_day", "_bucket"]
 
 
-def _fan_in_rows(stream: DataFrame, buckets: int) -> DataFrame:
+def _fan_in_rows(stream: DataFrame, buckets: int, period_days: int = 1) -> DataFrame:
+    day = F.floor((F.col("step") - 1) / 24)
     return (stream.filter(F.col("nameDest").startswith("C") & F.col("nameOrig").isNotNull())
-            .withColumn("_day", F.floor((F.col("step") - 1) / 24).cast("int"))
+            .withColumn("_day", F.floor(day / period_days).cast("int"))
             .withColumn("_bucket", F.pmod(F.xxhash64("nameDest"), F.lit(buckets)).cast("int")))
 
 
@@ -71,7 +79,7 @@ def _merge_distinct(old: DataFrame | None, new: DataFrame) -> DataFrame:
 
 
 def _fan_in_batch(rows_path: str, result_path: str, staging: str, min_originators: int,
-                  buckets: int):
+                  buckets: int, period_days: int = 1):
     """Merge the batch into the distinct-rows table, then recompute fan-in
     for the (day, bucket) partitions it touched and replace them."""
 
@@ -85,7 +93,7 @@ def _fan_in_batch(rows_path: str, result_path: str, staging: str, min_originator
         part = rows.join(F.broadcast(k), (rows["_day"] == k["_t_day"])
                          & (rows["_bucket"] == k["_t_bucket"]), "left_semi")
         fresh = (dest_fan_in(part.drop(*FAN_IN_PARTS), min_originators)
-                 .withColumn("_day", F.col("day"))
+                 .withColumn("_day", F.floor(F.col("day") / period_days).cast("int"))
                  .withColumn("_bucket", F.pmod(F.xxhash64("nameDest"), F.lit(buckets)).cast("int")))
         rewrite_partitions(spark, result_path, fresh, FAN_IN_PARTS,
                            lambda old_rows, new_rows: new_rows, staging, touched=touched)
@@ -95,20 +103,26 @@ def _fan_in_batch(rows_path: str, result_path: str, staging: str, min_originator
 
 
 def stream_dest_fan_in(spark: SparkSession, folder: str, root: str | None = None,
-                       min_originators: int = 2, buckets: int = 4,
+                       min_originators: int = 2, buckets: int | None = None,
+                       period_days: int | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer accounts paid by many originators per day, as wallet files
     stream in; repeated deliveries count once however late they arrive.
 
-    The distinct rows live in a table partitioned by day and destination
-    bucket, so a late delivery rewrites only its own day's partition.
+    The distinct rows live in a table partitioned by period and destination
+    bucket, so a late delivery rewrites only its own period's partition; the
+    grain defaults to one that follows the size of the input.
     """
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
+    period, auto_buckets = partition_grain(input_bytes(spark, [f"{folder}/wallet_txns.parquet"]))
+    buckets = buckets or auto_buckets
+    period_days = period_days or PERIOD_DAYS[period]
     rows_path, out = f"{root}/fan_in_rows", f"{root}/dest_fan_in"
-    stream = _fan_in_rows(feed_stream(spark, folder, "wallet_txns", max_files_per_trigger), buckets)
+    stream = _fan_in_rows(feed_stream(spark, folder, "wallet_txns", max_files_per_trigger),
+                          buckets, period_days)
     q = (stream.writeStream.foreachBatch(
-            _fan_in_batch(rows_path, out, f"{root}/staging", min_originators, buckets))
+            _fan_in_batch(rows_path, out, f"{root}/staging", min_originators, buckets, period_days))
          .option("checkpointLocation", f"{root}/checkpoints/dest_fan_in")
          .trigger(availableNow=True).start())
     q.awaitTermination()

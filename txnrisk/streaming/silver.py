@@ -27,7 +27,13 @@ from txnrisk.schemas import (
 )
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.streaming.sources import feed_stream
-from txnrisk.streaming.tables import path_exists, read_table, rewrite_partitions
+from txnrisk.streaming.tables import (
+    input_bytes,
+    partition_grain,
+    path_exists,
+    read_table,
+    rewrite_partitions,
+)
 
 CONFORMED = column_names(CONFORMED_SCHEMA)
 SILVER = column_names(SILVER_SCHEMA)
@@ -128,11 +134,16 @@ def read_stream_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_build_silver(spark: SparkSession, folder: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the silver stream over every feed file in ``folder`` and return silver."""
+    """Run the silver stream over every feed file in ``folder`` and return silver.
+
+    The partition grain follows the size of the feeds (see ``partition_grain``).
+    """
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
     path = f"{root}/silver"
+    period, buckets = partition_grain(input_bytes(spark, [folder]))
     q = start_silver_stream(spark, folder, path, f"{root}/checkpoints/silver", f"{root}/staging",
+                            buckets=buckets, period=period,
                             max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return read_stream_silver(spark, path)

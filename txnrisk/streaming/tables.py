@@ -55,6 +55,11 @@ def rewrite_partitions(spark: SparkSession, path: str, batch: DataFrame,
         cond = reduce(lambda a, b: a & b, [table[c].eqNullSafe(k[f"_t{c}"]) for c in cols])
         old = table.join(F.broadcast(k), cond, "left_semi")
     merged = merge(old, batch)
+    if old is None:
+        # Nothing is read from the table, so it can be written in place.
+        (merged.hint("rebalance", *cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+        return
     stage = f"{staging_root}/{uuid.uuid4().hex}"
     # Rebalancing on the partition columns writes about one file per
     # partition; adaptive execution still splits a partition that is hot.
@@ -73,3 +78,34 @@ def ensure_table(spark: SparkSession, path: str, build: Callable[[str], object])
     append-only, so an existing table is never rewritten under it."""
     if not path_exists(spark, path):
         build(path)
+
+
+# Length in days of each partition period.
+PERIOD_DAYS = {"day": 1, "week": 7, "month": 30}
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total bytes under the given paths (missing paths count 0)."""
+    total = 0
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total
+
+
+def partition_grain(total_bytes: int, target_bytes: int = 512 * 1024 * 1024,
+                    span_days: int = 540) -> tuple[str, int]:
+    """(period, buckets) so that one rewritten partition holds about
+    ``target_bytes`` of an input of ``total_bytes`` spread over ``span_days``.
+
+    Small inputs get month periods and one bucket (few, larger files); at
+    100 TB over a year and a half this gives day periods and a few hundred
+    buckets, so a micro-batch rewrites well under a gigabyte per partition.
+    """
+    for period in ("month", "week", "day"):
+        slots = max(1, span_days // PERIOD_DAYS[period])
+        if total_bytes / slots <= target_bytes or period == "day":
+            buckets = max(1, min(1024, -(-total_bytes // (slots * target_bytes))))
+            return period, int(buckets)
+    return "day", 1

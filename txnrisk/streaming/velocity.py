@@ -1,8 +1,8 @@
 """Grid-cell velocity maintained as silver rows stream in.
 
-Rows are kept in a table partitioned by event day and cell bucket. When a
-micro-batch adds rows to a day, the velocities of that day and of the next
-(whose first hour looks back into it) are recomputed from the stored rows
+Rows are kept in a table partitioned by event period and cell bucket. When
+a micro-batch adds rows to a period, the velocities of that period and of
+the next (whose first hour looks back into it) are recomputed from the stored rows
 with the bounded window of ``operators.windows`` and replaced, so rows
 already published are revised when late rows fall into their hour.
 """
@@ -19,18 +19,26 @@ from txnrisk.plans.layers import build_silver
 from txnrisk.schemas import SILVER_SCHEMA
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.streaming.sources import table_stream
-from txnrisk.streaming.tables import ensure_table, path_exists, rewrite_partitions
+from txnrisk.streaming.tables import (
+    PERIOD_DAYS,
+    ensure_table,
+    input_bytes,
+    partition_grain,
+    path_exists,
+    rewrite_partitions,
+)
 
 PARTS = ["_day", "_cb"]
 CELL = ["lat_grid", "long_grid"]
 
 
-def cell_rows(stream: DataFrame, buckets: int) -> DataFrame:
+def cell_rows(stream: DataFrame, buckets: int, period_days: int = 1) -> DataFrame:
+    """Rows with their cell, epoch second, period number and cell bucket."""
     t = epoch_second(F.col("timestamp"))
     return stream.select(
         "transaction_id", "timestamp",
         geo_grid(F.col("lat")).alias("lat_grid"), geo_grid(F.col("long")).alias("long_grid"),
-        t.alias("_t"), F.floor(t / 86400).cast("long").alias("_day"),
+        t.alias("_t"), F.floor(t / (86400 * period_days)).cast("long").alias("_day"),
     ).withColumn("_cb", F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(buckets)).cast("int"))
 
 
@@ -74,14 +82,23 @@ def _velocity_batch(rows_path: str, result_path: str, staging: str):
 
 
 def stream_cell_velocity(spark: SparkSession, folder: str, root: str | None = None,
-                         buckets: int = 4, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One-hour grid-cell velocity of every silver row, silver read as a stream."""
+                         buckets: int | None = None, period_days: int | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """One-hour grid-cell velocity of every silver row, silver read as a stream.
+
+    Rows are partitioned by period (``period_days`` days) and cell bucket;
+    both default to a grain that follows the size of the input.
+    """
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
     silver_path = f"{root}/silver_batch"
     ensure_table(spark, silver_path, lambda p: build_silver(spark, folder, out=p))
+    period, auto_buckets = partition_grain(input_bytes(spark, [silver_path]))
+    buckets = buckets or auto_buckets
+    period_days = period_days or PERIOD_DAYS[period]
     rows_path, out = f"{root}/velocity_rows", f"{root}/cell_velocity"
-    stream = cell_rows(table_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger), buckets)
+    stream = cell_rows(table_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger),
+                       buckets, period_days)
     q = (stream.writeStream.foreachBatch(_velocity_batch(rows_path, out, f"{root}/staging"))
          .option("checkpointLocation", f"{root}/checkpoints/cell_velocity")
          .trigger(availableNow=True).start())
