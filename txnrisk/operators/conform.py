@@ -85,7 +85,7 @@ def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     return small.unionByName(big)
 
 
-def surrogate_ids(df: DataFrame, prefix: str = "ulb") -> DataFrame:
+def surrogate_id(df: DataFrame, prefix: str = "ulb") -> DataFrame:
     """Add ``transaction_id``: '<prefix>-<content digest>-<occurrence>'.
 
     The prefix keeps these ids apart from every other feed's ids.
@@ -101,7 +101,7 @@ def surrogate_ids(df: DataFrame, prefix: str = "ulb") -> DataFrame:
 def conform_card_anon(df: DataFrame, tag: str = TAG_CARD_ANON,
                       anchor_epoch: int = ANCHOR_EPOCH_SECONDS) -> DataFrame:
     """Anonymised card rows: surrogate id, anchor plus whole seconds, fixed type."""
-    return surrogate_ids(df).select(*_conformed(
+    return surrogate_id(df).select(*_conformed(
         F.col("transaction_id"),
         offset_timestamp(F.col("Time"), "second", anchor_epoch),
         F.col("Amount"),

@@ -43,13 +43,14 @@ def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     return train_job(gold, model_path(spark, folder))[1]
 
 
-def load_or_train(spark: SparkSession, folder: str) -> PipelineModel:
-    """The model saved by the training job, training it first if absent."""
+def load_or_train(spark: SparkSession, folder: str, gold: DataFrame | None = None) -> PipelineModel:
+    """The model saved by the training job, training it first if absent
+    (on ``gold`` when given, else on a freshly built gold layer)."""
     path = model_path(spark, folder)
     try:
         return ML.load_model(path)
     except Exception:
-        train_job(build_gold(spark, folder), path)
+        train_job(gold if gold is not None else build_gold(spark, folder), path)
         return ML.load_model(path)
 
 
@@ -66,8 +67,8 @@ def score_job(spark: SparkSession, model: PipelineModel, rows: DataFrame,
 def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Score every gold row with the saved model, write scores and alerts
     beside gold, and return how many rows each holds."""
-    model = load_or_train(spark, folder)
     gold = build_gold(spark, folder)
+    model = load_or_train(spark, folder, gold)
     root = work_root(spark, folder)
     scores = score_job(spark, model, gold, f"{root}/scores", f"{root}/alerts")
     alerts = read_layer(spark, f"{root}/alerts", schema=ALERTS_SCHEMA)
