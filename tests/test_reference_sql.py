@@ -5,6 +5,8 @@ import pytest
 from tests.helpers import assert_same_bag, data_dir, duck, duck_rows, spark_rows
 from txnrisk.plans import (
     activity,
+    batch,
+    batch_sql,
     cards,
     cards_sql,
     layers,
@@ -16,12 +18,17 @@ from txnrisk.plans import (
     wallet,
     wallet_sql,
 )
+from txnrisk.streaming import aggregates, aggregates_sql, ingest
 
 CASES = [
     (layers.conform_card_geo, layers_sql.CONFORM_CARD_GEO_SQL),
     (layers.conform_mobile_money, layers_sql.CONFORM_MOBILE_MONEY_SQL),
     (activity.busiest_cell_transactions, activity.BUSIEST_CELL_TRANSACTIONS_SQL),
     (activity.cell_velocity_peaks, activity.CELL_VELOCITY_PEAKS_SQL),
+    (batch.ingest_bronze, batch_sql.INGEST_BRONZE_SQL),
+    (ingest.stream_ingest_bronze, batch_sql.STREAM_INGEST_BRONZE_SQL),
+    (aggregates.stream_hourly_volume, aggregates_sql.STREAM_HOURLY_VOLUME_SQL),
+    (aggregates.stream_dest_fan_in, aggregates_sql.STREAM_DEST_FAN_IN_SQL),
 ]
 for _mod, _sql in [(reports, reports_sql), (quality, quality_sql), (wallet, wallet_sql),
                    (cards, cards_sql)]:

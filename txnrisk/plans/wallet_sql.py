@@ -42,3 +42,21 @@ SELECT nameOrig, step, n AS tx_in_step,
 FROM p
 WINDOW w AS (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 23 PRECEDING AND CURRENT ROW)
 """
+
+# Reachability by recursion, then the smallest reachable account per account.
+TRANSFER_RING_COMPONENTS_SQL = """
+WITH RECURSIVE
+rows_ AS (SELECT nameOrig, nameDest, isFraud FROM wallet_txns
+          WHERE "type" IN ('TRANSFER', 'CASH_OUT') AND nameOrig IS NOT NULL AND nameDest IS NOT NULL),
+e AS (SELECT nameOrig AS u, nameDest AS v FROM rows_ UNION SELECT nameDest, nameOrig FROM rows_),
+reach(node, other) AS (
+  SELECT DISTINCT u, u FROM e
+  UNION
+  SELECT r.node, e.v FROM reach r JOIN e ON e.u = r.other),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY 1),
+sizes AS (SELECT component, count(*) AS component_size FROM comp GROUP BY 1),
+fraud AS (SELECT c.component, count(*) AS fraud_edges FROM rows_ r
+          JOIN comp c ON c.node = r.nameOrig WHERE r.isFraud = 1 GROUP BY 1)
+SELECT c.node AS account, c.component, s.component_size, coalesce(f.fraud_edges, 0) AS fraud_edges
+FROM comp c JOIN sizes s USING (component) LEFT JOIN fraud f USING (component)
+"""
