@@ -69,11 +69,14 @@ def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     has to emit a huge group.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    small = counted.filter(F.col("_copies") <= chunk).select(
+    # Ordinary groups are numbered where they were counted; only groups above
+    # ``chunk`` copies take the extra shuffle that spreads their chunks.
+    counted = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+               .withColumn("_big", F.col("_copies") > chunk))
+    small = counted.filter(~F.col("_big")).select(
         *cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_occurrence"))
     big = (
-        counted.filter(F.col("_copies") > chunk)
+        counted.filter(F.col("_big"))
         .select(*cols, "_copies",
                 F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk)))
                 .alias("_chunk"))
