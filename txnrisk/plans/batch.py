@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -120,19 +121,16 @@ def audit_layers(spark: SparkSession, root: str,
     reported, never raised.
     """
     expected = dict(EXPECTED_ROWS if expected is None else expected)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     rows = []
     for layer, path in layer_paths(root).items():
-        p = hadoop.Path(path)
-        if not p.getFileSystem(conf).exists(p):
-            rows.append((layer, "missing", None))
-            continue
         try:
             df = spark.read.parquet(path)
             r = df.agg(F.count(F.lit(1)).alias("n"),
                        F.bit_xor(F.xxhash64(*[F.col(c) for c in df.columns])).alias("h")).first()
             rows.append((layer, "success", int(r["n"])))
+        except AnalysisException as e:
+            missing = (e.getCondition() or "") == "PATH_NOT_FOUND"
+            rows.append((layer, "missing" if missing else "corrupt", None))
         except Exception:
             rows.append((layer, "corrupt", None))
     audit = spark.createDataFrame(rows, "layer string, status string, row_count bigint")
