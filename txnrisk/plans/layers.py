@@ -74,29 +74,35 @@ def gold_frame(spark: SparkSession, folder: str, rate: float = 5.0, seed: int =
     return rebalance_classes(features_frame(spark, folder), rate, seed)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, declared) -> DataFrame:
-    overwrite_layer(df, path, declared)
-    return read_layer(spark, path, schema=declared)
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str, declared,
+                    fmt: str = "parquet") -> DataFrame:
+    overwrite_layer(df, path, declared, fmt=fmt)
+    return read_layer(spark, path, fmt=fmt, schema=declared)
 
 
-def build_silver(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def build_silver(spark: SparkSession, folder: str, out: str | None = None,
+                 fmt: str = "parquet") -> DataFrame:
     """Write silver (declared schema, replaced wholly) and return it."""
     path = out or f"{work_root(spark, folder)}/silver"
-    return _write_and_read(spark, silver_frame(spark, folder), path, SILVER_SCHEMA)
+    return _write_and_read(spark, silver_frame(spark, folder), path, SILVER_SCHEMA, fmt)
 
 
-def build_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def build_features(spark: SparkSession, folder: str, out: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
     """Write the feature table (silver plus features, before rebalancing)."""
     path = out or f"{work_root(spark, folder)}/features"
-    return _write_and_read(spark, features_frame(spark, folder), path, FEATURE_SCHEMA)
+    return _write_and_read(spark, features_frame(spark, folder), path, FEATURE_SCHEMA, fmt)
 
 
 def build_gold(spark: SparkSession, folder: str, out: str | None = None,
-               rate: float = 5.0, seed: int = 42) -> DataFrame:
-    """Write gold: legitimate rows once, fraud rows Poisson(rate) times."""
+               rate: float = 5.0, seed: int = 42, fmt: str = "parquet") -> DataFrame:
+    """Write gold: legitimate rows once, fraud rows Poisson(rate) times.
+
+    Gold may change schema on rewrite, so it is replaced (rows and schema).
+    """
     path = out or f"{work_root(spark, folder)}/gold"
-    replace_layer(gold_frame(spark, folder, rate, seed), path)
-    return read_layer(spark, path, schema=GOLD_SCHEMA)
+    replace_layer(gold_frame(spark, folder, rate, seed), path, fmt=fmt)
+    return read_layer(spark, path, fmt=fmt, schema=GOLD_SCHEMA)
 
 
 def conform_card_geo(spark: SparkSession, folder: str) -> DataFrame:
