@@ -1,3 +1,5 @@
+"""Shared fixtures: one local Spark session with a scratch checkpoint folder."""
+
 import os
 import tempfile
 
