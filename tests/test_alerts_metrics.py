@@ -115,3 +115,13 @@ def test_hotspot_points_pair_first_present_columns(spark):
                                "lat double, long double, merch_long double")
     got = [tuple(r) for r in A.hotspot_points(df).collect()]
     assert got == [(1.0, 3.0)]
+
+
+def test_alert_quality_by_source(spark):
+    rows = [("a", 0.9, 1.0, 1), ("a", 0.8, 1.0, 0), ("a", 0.2, 0.0, 1), ("b", 0.1, 0.0, 0),
+            ("b", 0.95, 1.0, None)]
+    s = spark.createDataFrame(rows, "source_tag string, fraud_probability double, "
+                                    "prediction double, fraud_label int")
+    got = {r.source_tag: tuple(r)[1:] for r in A.alert_quality_by_source(s).collect()}
+    assert got["a"] == (3, 2, 2, 1, 0.5, 0.5)
+    assert got["b"] == (1, 0, 0, 0, None, None)

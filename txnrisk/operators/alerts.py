@@ -136,3 +136,17 @@ def alert_case_details(alerts: DataFrame, swipes: DataFrame) -> DataFrame:
 def rank_rows(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
     """Number an already small, limited frame in the given order."""
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), "*")
+
+
+def alert_quality_by_source(scored: DataFrame, min_probability: float = ALERT_THRESHOLD,
+                            label: str = "fraud_label") -> DataFrame:
+    """Per source: labelled rows, fraud rows, alerts, true alerts, and the
+    alerts' precision and recall (NULL when undefined), in one aggregation."""
+    alert = is_alert(min_probability)
+    fraud = F.col(label) == 1
+    agg = scored.filter(F.col(label).isin(0, 1)).groupBy("source_tag").agg(
+        F.count(F.lit(1)).alias("labelled_rows"), count_where(fraud).alias("fraud_rows"),
+        count_where(alert).alias("alerts"), count_where(alert & fraud).alias("true_alerts"))
+    return agg.select("source_tag", "labelled_rows", "fraud_rows", "alerts", "true_alerts",
+                      ratio(F.col("true_alerts"), F.col("alerts")).alias("precision"),
+                      ratio(F.col("true_alerts"), F.col("fraud_rows")).alias("recall"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import model as ML
-from txnrisk.operators.alerts import project_scores, select_alerts
+from txnrisk.operators.alerts import alert_quality_by_source, project_scores, select_alerts
 from txnrisk.operators.sampling import assign_split, downsample, rebalance_classes
 from txnrisk.operators.windows import join_on_keys
 from txnrisk.plans.layers import build_gold, features_frame
@@ -135,3 +135,13 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def encode_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows as the model's numeric vectors."""
     return ML.encode_feature_vectors(cut_lineage(features_frame(spark, folder)))
+
+
+def alert_precision_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert precision and recall of the saved model per source, on the
+    held-out side of the training job's split (the same hash draw)."""
+    gold = build_gold(spark, folder)
+    model = load_or_train(spark, folder, gold)
+    test = assign_split(downsample(gold, 0.15, SEED), (0.8, 0.2), SEED) \
+        .filter(F.col("split") == "test").drop("split")
+    return alert_quality_by_source(ML.score_transactions(model, test))
