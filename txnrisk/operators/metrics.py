@@ -71,9 +71,10 @@ def auc_exact(scored: DataFrame, score: str = "fraud_probability", label: str =
 
     Rows are reduced to (score, positives, negatives). Distinct scores are cut
     into ``buckets`` equal-depth ranges; the negatives below each score are
-    the negatives of earlier buckets (a prefix over at most ``buckets`` rows)
-    plus earlier scores of its own bucket (a window per bucket). The pair
-    count is summed as an exact integer before the one final division.
+    the negatives of earlier buckets (a running total over at most
+    ``buckets`` numbers) plus earlier scores of its own bucket (a window per
+    bucket). The pair count is summed as an exact integer before the one
+    final division.
     """
     d = (scored.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull())
          .groupBy(F.col(score).cast("double").alias("s"))
@@ -88,13 +89,19 @@ def auc_exact(scored: DataFrame, score: str = "fraud_probability", label: str =
         d = d.withColumn("b", F.size(F.filter(bounds, lambda x: x < F.col("s"))))
     else:
         d = d.withColumn("b", F.lit(0))
-    per_bucket = d.groupBy("b").agg(F.sum("neg").alias("bneg"))
-    before_bucket = per_bucket.select("b", F.coalesce(F.sum("bneg").over(
-        Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("nb"))
+    # Negatives per bucket: at most ``buckets`` numbers; their running total
+    # becomes a literal lookup, so no window spans all buckets.
+    per_bucket = {r["b"]: r["bneg"] for r in
+                  d.groupBy("b").agg(F.sum("neg").alias("bneg")).collect()}
+    offsets, run = [], 0
+    for b in range(max(per_bucket, default=-1) + 1):
+        offsets.append(run)
+        run += per_bucket.get(b, 0)
+    nb = F.element_at(F.array(*[F.lit(int(o)) for o in offsets or [0]]), F.col("b") + 1)
     within = d.select("b", "s", "pos", "neg", F.coalesce(F.sum("neg").over(
         Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("nw"))
-    pairs = within.join(before_bucket, "b").select(
+    pairs = within.withColumn("nb", nb.cast("long")).select(
         "pos", "neg",
         (F.col("pos").cast("decimal(38,0)") * (2 * (F.col("nb") + F.col("nw")) + F.col("neg"))
          .cast("decimal(38,0)")).alias("twice_pairs"))
