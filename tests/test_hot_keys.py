@@ -53,3 +53,13 @@ def test_windows_with_a_hot_key(spark):
     for i, (_, tie) in enumerate(hot):
         assert prior[tie] == i
         assert prev[tie] == (hot[i - 1][1] if i else None)
+
+
+def test_velocity_join_with_salted_hot_keys(spark):
+    from tests.helpers import assert_same_bag, data_dir, spark_rows
+    from txnrisk.operators.features import build_features
+    from txnrisk.plans.layers import silver_frame
+    silver = silver_frame(spark, data_dir("sf0.001"))
+    # A tiny threshold makes every busy (cell, second) hot, so the salted path runs.
+    assert_same_bag(spark_rows(build_features(silver, hot_rows=3)),
+                    spark_rows(build_features(silver, hot_rows=10 ** 9)))

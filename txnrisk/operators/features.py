@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.geo import geo_grid, haversine_km
 from txnrisk.functions.timecols import day_of_week, epoch_second, hour_of_day, is_weekend
-from txnrisk.operators.windows import join_on_keys, trailing_totals
+from txnrisk.operators.windows import join_totals_salted, trailing_totals
 from txnrisk.schemas import FEATURE_SCHEMA, column_names
 
 CELL_COLUMNS = ("lat_grid", "long_grid")
@@ -29,9 +29,12 @@ def add_grid_cell(df: DataFrame, digits: int = 2) -> DataFrame:
               .withColumn("long_grid", geo_grid(F.col("long"), digits)))
 
 
+HOT_ROWS = 10_000_000
+
+
 def tx_velocity(df: DataFrame, seconds: int = 3600,
                 keys: Sequence[str] = CELL_COLUMNS, time_col: str = "timestamp",
-                bucket: int = 86400) -> DataFrame:
+                bucket: int = 86400, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``tx_velocity``: rows of the same key whose epoch second is in
     [t - seconds, t], the row itself and its whole second included.
 
@@ -44,8 +47,10 @@ def tx_velocity(df: DataFrame, seconds: int = 3600,
     base = add_grid_cell(df) if made_cell else df
     base = base.withColumn("_t", epoch_second(F.col(time_col)))
     totals = trailing_totals(base, keys, "_t", seconds, bucket=bucket,
-                             count_name="tx_velocity")
-    out = join_on_keys(base, totals, [*keys, "_t"]).drop("_t")
+                             count_name="tx_velocity", at_time_name="_rows_at_t")
+    # Rows sharing a cell and second (all wallet rows of one hour step share
+    # the empty cell) are joined back with hot keys split across salts.
+    out = join_totals_salted(base, totals, [*keys, "_t"], "_rows_at_t", hot_rows).drop("_t")
     if made_cell:
         out = out.drop(*CELL_COLUMNS)
     return out
@@ -57,8 +62,8 @@ def card_merchant_distance(df: DataFrame) -> DataFrame:
         F.col("lat"), F.col("long"), F.col("merch_lat"), F.col("merch_long")))
 
 
-def build_features(silver: DataFrame, bucket: int = 86400) -> DataFrame:
+def build_features(silver: DataFrame, bucket: int = 86400, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Silver plus calendar, velocity and distance features, in declared order."""
     out = card_merchant_distance(calendar_features(silver))
-    out = tx_velocity(out, bucket=bucket)
+    out = tx_velocity(out, bucket=bucket, hot_rows=hot_rows)
     return out.select(*column_names(FEATURE_SCHEMA))

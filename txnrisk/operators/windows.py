@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 def trailing_totals(df: DataFrame, keys: Sequence[str], time_col: str, span: int,
                     bucket: int = 86400, sums: Mapping[str, Column] | None = None,
-                    count_name: str = "window_rows") -> DataFrame:
+                    count_name: str = "window_rows", at_time_name: str | None = None) -> DataFrame:
     """One row per distinct (keys, time): rows (and sums) over [t - span, t].
 
     ``time_col`` is an integral column (epoch seconds, hour steps, ...). Rows
@@ -33,6 +33,7 @@ def trailing_totals(df: DataFrame, keys: Sequence[str], time_col: str, span: int
     if bucket < span:
         raise ValueError("bucket must be at least span")
     keys, sums = list(keys), dict(sums or {})
+    at_time = [F.col("_n").alias(at_time_name)] if at_time_name else []
     t = F.col(time_col)
     per_time = df.groupBy(*keys, time_col).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(e).alias(f"_s_{n}") for n, e in sums.items()])
@@ -49,12 +50,13 @@ def trailing_totals(df: DataFrame, keys: Sequence[str], time_col: str, span: int
         return F.sum(c).over(upto) - F.coalesce(F.sum(c).over(before), F.lit(0))
 
     ranged = own.unionByName(carry).select(
-        *keys, time_col, "_own", frame("_n").alias(count_name),
+        *keys, time_col, "_own", frame("_n").alias(count_name), *at_time,
         *[frame(f"_s_{n}").alias(n) for n in sums],
     ).filter(F.col("_own")).drop("_own")
 
     untimed = per_time.filter(t.isNull()).select(
-        *keys, time_col, F.col("_n").alias(count_name), *[F.col(f"_s_{n}").alias(n) for n in sums])
+        *keys, time_col, F.col("_n").alias(count_name), *at_time,
+        *[F.col(f"_s_{n}").alias(n) for n in sums])
     return ranged.unionByName(untimed)
 
 
@@ -65,3 +67,29 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                        for c in right.columns])
     cond = [left[c].eqNullSafe(r[f"_k_{c}"]) for c in keys]
     return left.join(r, cond, how).drop(*[f"_k_{c}" for c in keys])
+
+
+def join_totals_salted(rows: DataFrame, totals: DataFrame, keys: Sequence[str], at_time: str,
+                       hot_rows: int) -> DataFrame:
+    """Join per-key totals back to rows, splitting hot keys explicitly.
+
+    A key carrying more than ``hot_rows`` rows is hot; there are at most
+    (rows / hot_rows) such keys, so their list is broadcast with a proven
+    size bound. Rows of a hot key are spread over ceil(count / hot_rows)
+    salts by a hash of the row, and only the hot keys' totals are replicated
+    once per salt, so no join task receives more than about ``hot_rows``
+    rows of one key. Other keys join on salt 0 as usual.
+    """
+    keys = list(keys)
+    parts = F.ceil(F.col(at_time) / F.lit(hot_rows)).cast("long")
+    hot = totals.filter(F.col(at_time) > hot_rows).select(
+        *[F.col(k).alias(f"_h_{k}") for k in keys], parts.alias("_parts"))
+    cond = [rows[k].eqNullSafe(F.col(f"_h_{k}")) for k in keys]
+    marked = rows.join(F.broadcast(hot), cond, "left").drop(*[f"_h_{k}" for k in keys])
+    salt = F.when(F.col("_parts").isNull(), F.lit(0).cast("long")).otherwise(
+        F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_parts")))
+    salted_rows = marked.withColumn("_salt", salt).drop("_parts")
+    salts = F.when(F.col(at_time) > hot_rows, F.sequence(F.lit(0).cast("long"), parts - 1)) \
+        .otherwise(F.array(F.lit(0).cast("long")))
+    salted_totals = totals.withColumn("_salt", F.explode(salts)).drop(at_time)
+    return join_on_keys(salted_rows, salted_totals, [*keys, "_salt"]).drop("_salt")
