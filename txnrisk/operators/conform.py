@@ -64,28 +64,19 @@ def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Collapse identical rows and re-emit each copy with ``_occurrence`` 1..n.
 
     Copies are counted with a partial aggregation, so a group of millions of
-    identical rows is combined map-side. Groups above ``chunk`` copies are
-    spread over tasks in chunks before being re-expanded, so no single task
-    has to emit a huge group.
+    identical rows is combined map-side. Each group is then cut into chunks
+    of at most ``chunk`` copies; the chunk rows are rebalanced across tasks
+    before the copies are generated, so a huge group is re-expanded by many
+    tasks, while adaptive execution coalesces the ordinary one-chunk groups.
     """
     cols = df.columns
-    # Ordinary groups are numbered where they were counted; only groups above
-    # ``chunk`` copies take the extra shuffle that spreads their chunks.
-    counted = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-               .withColumn("_big", F.col("_copies") > chunk))
-    small = counted.filter(~F.col("_big")).select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_occurrence"))
-    big = (
-        counted.filter(F.col("_big"))
-        .select(*cols, "_copies",
-                F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk)))
-                .alias("_chunk"))
-        .repartition(F.col("_chunk"), *[F.col(c) for c in cols])
-        .select(*cols, F.explode(F.sequence(
-            F.col("_chunk") * chunk + 1,
-            F.least((F.col("_chunk") + 1) * chunk, F.col("_copies")))).alias("_occurrence"))
-    )
-    return small.unionByName(big)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = counted.select(
+        *cols, "_copies",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk))).alias("_chunk"))
+    return chunks.hint("rebalance").select(*cols, F.explode(F.sequence(
+        F.col("_chunk") * chunk + 1,
+        F.least((F.col("_chunk") + 1) * chunk, F.col("_copies")))).alias("_occurrence"))
 
 
 def surrogate_id(df: DataFrame, prefix: str = "ulb") -> DataFrame:
