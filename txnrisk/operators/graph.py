@@ -29,8 +29,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    d = _both_ways(edges).filter(F.col("v") <= F.col("u"))
+    """Link u and its smaller neighbours to the smallest of them.
+
+    ``edges`` are canonical (larger, smaller) pairs, so they already list
+    every node's smaller neighbours.
+    """
+    d = edges.filter(F.col("v") < F.col("u"))
     m = d.groupBy("u").agg(F.min("v").alias("m"))
     linked = d.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
