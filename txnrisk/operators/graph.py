@@ -20,12 +20,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _smallest(edges: DataFrame) -> DataFrame:
+    """(u, m): the smallest neighbour of each node.
+
+    Stored, so that the join with it shuffles both sides and adaptive
+    execution can split the rows of a node with very many neighbours.
+    """
+    return cut_lineage(edges.groupBy("u").agg(F.min("v").alias("m")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node around u."""
     d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (d.join(m, "u").filter(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    return (d.filter(F.col("v") > F.col("u")).join(_smallest(d), "u")
+            .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -34,9 +42,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     ``edges`` are canonical (larger, smaller) pairs, so they already list
     every node's smaller neighbours.
     """
-    d = edges.filter(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    linked = d.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    m = _smallest(edges)
+    linked = edges.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
     return linked.unionByName(own).filter(F.col("u") != F.col("v")).distinct()
 
@@ -46,6 +53,12 @@ def _canonical(edges: DataFrame) -> DataFrame:
         .filter(F.col("u") != F.col("v")).distinct()
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Number of distinct edges and a sum of their hashes, equal only for equal sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+                           F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node on an edge ``(u, v)``; the component
     is the smallest node of its connected component (binary string order).
@@ -53,16 +66,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes = edges.select(F.col("u").alias("node")).unionByName(
         edges.select(F.col("v").alias("node"))).distinct()
     current = cut_lineage(_canonical(edges))
+    before = _digest(current)
     for _ in range(max_rounds):
+        if not before[0]:
+            break
         # Both stars emit distinct (larger, smaller) pairs, so no re-canonicalising.
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        a = nxt.withColumn("_new", F.lit(True))
-        b = current.withColumn("_old", F.lit(True))
-        changed = (a.join(b, ["u", "v"], "full_outer")
-                   .filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count())
-        current = nxt
-        if changed == 0:
+        current = cut_lineage(_small_star(cut_lineage(_large_star(current))))
+        after = _digest(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At convergence every component is a star around its smallest node.
