@@ -42,17 +42,21 @@ def meet_in_blocks(rows: DataFrame, group: str, node: str, weight: str, limit: i
     """``rows`` with a ``block`` column, so that any two rows of a group share a block.
 
     A block weighs about 2 * ``limit`` at most. Groups within ``limit`` are a
-    single block; the others, at most total weight / ``limit`` many, are
-    split by a hash of ``node``.
+    single block; the others, at most total weight / ``limit`` many, are cut
+    into parts by a hash of ``node``, and a block holds two parts. Two rows
+    of one ``part`` share several blocks, but only one where ``home`` is true.
     """
     heavy = (rows.groupBy(group).agg(F.sum(weight).alias("_weight")).filter(F.col("_weight") > limit)
-             .select(group, F.ceil(F.col("_weight") / limit).cast("int").alias("_blocks")))
-    own = F.pmod(F.xxhash64(node), F.col("_blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: j != own)
-    pair = F.transform(others, lambda j: F.least(own, j) * F.col("_blocks") + F.greatest(own, j))
+             .select(group, F.ceil(F.col("_weight") / limit).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    others = F.filter(F.sequence(F.lit(0), parts - 1), lambda j: (j != F.col("part")) | (parts == 1))
+    meeting = F.transform(others, lambda j, i: F.struct(
+        (F.least("part", j) * parts + F.greatest("part", j)).alias("block"), (i == 0).alias("home")))
     return (rows.join(heavy, group, "left")
-            .withColumn("block", F.explode(F.when(F.col("_blocks") > 1, pair).otherwise(F.array(F.lit(0)))))
-            .drop("_blocks"))
+            .withColumn("part", F.pmod(F.xxhash64(node), parts).cast("int"))
+            .withColumn("_meeting", F.explode(meeting))
+            .withColumns({"block": F.col("_meeting.block"), "home": F.col("_meeting.home")})
+            .drop("_parts", "_meeting"))
 
 
 def link_components(links: DataFrame) -> DataFrame:
