@@ -26,6 +26,9 @@ PHONE = (r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}"
          r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])")
 SECRET = (r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
           r"|(?<=(?:token|secret|key|password)\s?[=:]\s?[\"']?)[0-9A-Za-z]{16,64}(?!\w)")
+#: For trials only: whoever knows the key can undo the pseudonyms.
+TRIAL_KEY = "trial"
+
 VALUES = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE, SECRET])
 
 #: Dates in these 49 spans of 1,461 days (1901 to 2096) trade places; others stay.
@@ -207,6 +210,6 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         if "n_chars" in docs.columns else out
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = "txnrisk") -> DataFrame:
+def document_pseudonyms(spark: SparkSession, folder: str, key: str = TRIAL_KEY) -> DataFrame:
     """Every document with its personal data replaced; pass a secret ``key`` in production."""
     return pseudonymise(spark.read.parquet(f"{folder}/documents.parquet"), key)
