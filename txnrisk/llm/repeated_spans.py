@@ -34,7 +34,7 @@ WINDOWS = SPAN - GRAM + 1
 #: Columns of a stretch: an anchor with all strings that hold it.
 WIDTH = SPAN + WINDOWS - 1
 #: Text bytes per range of anchors, about.
-RANGE_BYTES = 12_000_000
+RANGE_BYTES = 4_000_000
 NO_ID = 2**63 - 1
 
 
