@@ -62,7 +62,8 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     text = np.repeat(np.arange(len(count)), count)
     new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
     last = np.append(new[1:], len(start)) - 1
-    return text[new], anchor[new], start[new], start[last], grams[anchor[new]]
+    # Hashed anew, as the smallest hashes crowd at the low end.
+    return text[new], anchor[new], start[new], start[last], ragged.mix(grams[anchor[new]])
 
 
 def range_of(anchors: np.ndarray, ranges: int) -> np.ndarray:
