@@ -61,4 +61,4 @@ def meet_in_blocks(rows: DataFrame, group: str, node: str, weight: str, limit: i
 
 def link_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node on a link (u, v), stored; component is the smallest node reached."""
-    return cut_lineage(connected_components(links))
+    return cut_lineage(connected_components(cut_lineage(links)))
