@@ -274,7 +274,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character goes if all its bytes are repeated. Null texts become empty;
     other columns and all rows stay.
     """
-    others = [c for c in docs.columns if c != "text"]
+    names = docs.columns
+    others = [c for c in names if c != "text"]
 
     def cut(data: np.ndarray, bounds: np.ndarray, repeated: np.ndarray, rows: pa.Table) -> pa.RecordBatch:
         head = np.flatnonzero((data & 0xC0) != 0x80)
@@ -286,8 +287,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         new = {"text": pa.array(texts, pa.string())}
         if "n_chars" in others:
             new["n_chars"] = pa.array([len(x) for x in texts]).cast(rows.schema.field("n_chars").type)
-        return pa.RecordBatch.from_arrays([new[c] if c in new else rows.column(c).combine_chunks() for c in docs.columns],
-                                          docs.columns)
+        return pa.RecordBatch.from_arrays([new[c] if c in new else rows.column(c).combine_chunks() for c in names],
+                                          names)
 
     return repeated_bytes(docs, count_ranges(docs), cut, others, docs.schema)
 
