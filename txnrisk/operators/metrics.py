@@ -122,11 +122,11 @@ def auc_binned(scored: DataFrame, score: str = "fraud_probability", label: str =
             .select(F.col(score).cast("double").alias("raw"),
                     F.col(label).cast("double").alias("label")))
     spark = scored.sparkSession
-    try:
+    # Undefined, so NULL, unless both classes occur.
+    value = None
+    if data.select("label").distinct().count() == 2:
         value = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label",
                                               metricName="areaUnderROC", numBins=bins).evaluate(data)
-    except Exception:
-        value = None
     return spark.createDataFrame([(value,)], StructType([StructField("value", DoubleType())]))
 
 

@@ -34,6 +34,7 @@ from txnrisk.schemas import (
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.sources.feeds import feed_path, read_feed, tag_source
 from txnrisk.sources.layers import overwrite_layer, read_layer, replace_layer, write_partitioned
+from txnrisk.streaming.tables import path_exists
 
 EXPECTED_ROWS = {"scores": 8008974, "alerts": 305}
 
@@ -104,14 +105,23 @@ def run_fraud_batch(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def _ensure_batch(spark: SparkSession, folder: str, root: str | None) -> str:
+    """Run the batch if nothing of it is there; missing or damaged layers are left for the audit."""
     root = root or batch_root(spark, folder)
-    try:
-        read_layer(spark, f"{root}/alerts", schema=ALERTS_SCHEMA).limit(1).collect()
-    except Exception:
+    if not path_exists(spark, root):
         run_fraud_batch(spark, folder, root)
     return root
 
 
+def _read_stored(spark: SparkSession, layer: str, path: str) -> DataFrame:
+    """A layer with the schema of its files, or the declared one if it is empty and has none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(declared_schemas()[layer]).parquet(path)
+
+
 def audit_layers(spark: SparkSession, root: str,
                  expected: Mapping[str, int] | None = None) -> DataFrame:
     """Per layer: success, missing or corrupt, and its row count.
@@ -124,7 +134,7 @@ def audit_layers(spark: SparkSession, root: str,
     rows = []
     for layer, path in layer_paths(root).items():
         try:
-            df = spark.read.parquet(path)
+            df = _read_stored(spark, layer, path)
             r = df.agg(F.count(F.lit(1)).alias("n"),
                        F.bit_xor(F.xxhash64(*[F.col(c) for c in df.columns])).alias("h")).first()
             rows.append((layer, "success", int(r["n"])))
@@ -160,7 +170,7 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
     declared = declared_schemas()
     parts = []
     for layer, path in layer_paths(root).items():
-        df = spark.read.parquet(path)
+        df = _read_stored(spark, layer, path)
         want = {f.name: f.dataType.simpleString() for f in declared[layer].fields}
         counts = df.agg(*[count_where(F.col(c).isNull()).alias(f"_n{i}")
                           for i, c in enumerate(df.columns)])

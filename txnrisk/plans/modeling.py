@@ -14,6 +14,7 @@ from txnrisk.plans.layers import build_gold, features_frame
 from txnrisk.schemas import ALERTS_SCHEMA, SCORES_SCHEMA
 from txnrisk.session import cut_lineage, work_root
 from txnrisk.sources.layers import overwrite_layer, read_layer
+from txnrisk.streaming.tables import path_exists
 
 SEED = 42
 
@@ -47,11 +48,9 @@ def load_or_train(spark: SparkSession, folder: str, gold: DataFrame | None = Non
     """The model saved by the training job, training it first if absent
     (on ``gold`` when given, else on a freshly built gold layer)."""
     path = model_path(spark, folder)
-    try:
-        return ML.load_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         train_job(gold if gold is not None else build_gold(spark, folder), path)
-        return ML.load_model(path)
+    return ML.load_model(path)
 
 
 def score_job(spark: SparkSession, model: PipelineModel, rows: DataFrame,

@@ -34,7 +34,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out: str | None =
     bad = Q.quarantine_card(f["card_swipes"]).unionByName(Q.quarantine_wallet(f["wallet_txns"]))
     path = out or f"{work_root(spark, folder)}/quarantine"
     bad.write.mode("overwrite").partitionBy("source_tag").parquet(path)
-    return read_layer(spark, path).select("source_tag", "record_id", "reason")
+    return read_layer(spark, path, schema=bad.schema).select("source_tag", "record_id", "reason")
 
 
 def dedupe_conflicts(spark: SparkSession, folder: str) -> DataFrame:

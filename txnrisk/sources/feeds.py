@@ -15,8 +15,8 @@ from txnrisk.schemas import FEED_SCHEMAS, FEED_TAGS
 
 
 def feed_path(folder: str, feed: str) -> str:
-    """Location of one feed inside a folder of Parquet feeds."""
-    return f"{folder.rstrip('/')}/{feed}.parquet"
+    """All files and folders of one feed, ``<feed>*.parquet``, inside a folder of Parquet feeds."""
+    return f"{folder.rstrip('/')}/{feed}*.parquet"
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -> DataFrame:

@@ -10,14 +10,14 @@ from txnrisk.operators.wallet import dest_fan_in
 from txnrisk.plans.layers import build_silver
 from txnrisk.schemas import SILVER_SCHEMA, WALLET_SCHEMA, column_names
 from txnrisk.session import ensure_utc, work_root
+from txnrisk.sources.feeds import feed_path
 from txnrisk.streaming.sources import feed_stream, table_stream
 from txnrisk.streaming.tables import (
     PERIOD_DAYS,
     ensure_table,
-    input_bytes,
-    partition_grain,
     path_exists,
     rewrite_partitions,
+    table_grain,
 )
 
 
@@ -115,7 +115,7 @@ def stream_dest_fan_in(spark: SparkSession, folder: str, root: str | None = None
     """
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
-    period, auto_buckets = partition_grain(input_bytes(spark, [f"{folder}/wallet_txns.parquet"]))
+    period, auto_buckets = table_grain(spark, f"{root}/fan_in_rows", [feed_path(folder, "wallet_txns")])
     buckets = buckets or auto_buckets
     period_days = period_days or PERIOD_DAYS[period]
     rows_path, out = f"{root}/fan_in_rows", f"{root}/dest_fan_in"
@@ -126,8 +126,10 @@ def stream_dest_fan_in(spark: SparkSession, folder: str, root: str | None = None
          .option("checkpointLocation", f"{root}/checkpoints/dest_fan_in")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    cols = ["nameDest", "day", "originators", "rows", "total_amount", "fraud_rows"]
+    schema = ("nameDest string, day int, originators bigint, rows bigint, "
+              "total_amount double, fraud_rows bigint")
     if not path_exists(spark, out):
-        return spark.createDataFrame([], "nameDest string, day int, originators bigint, "
-                                         "rows bigint, total_amount double, fraud_rows bigint")
-    return spark.read.parquet(out).select(*cols)
+        return spark.createDataFrame([], schema)
+    # Declared, as there may be no account with several payers and so no file.
+    return spark.read.schema(schema).parquet(out).select(
+        "nameDest", "day", "originators", "rows", "total_amount", "fraud_rows")

@@ -21,18 +21,19 @@ from txnrisk.operators.conform import conform_card_geo, conform_mobile_money, nu
 from txnrisk.schemas import (
     ANON_CARD_SCHEMA,
     CONFORMED_SCHEMA,
+    FEED_SCHEMAS,
     SILVER_SCHEMA,
     TAG_CARD_ANON,
     column_names,
 )
 from txnrisk.session import ensure_utc, work_root
+from txnrisk.sources.feeds import feed_path
 from txnrisk.streaming.sources import feed_stream
 from txnrisk.streaming.tables import (
-    input_bytes,
-    partition_grain,
     path_exists,
     read_table,
     rewrite_partitions,
+    table_grain,
 )
 
 CONFORMED = column_names(CONFORMED_SCHEMA)
@@ -136,12 +137,12 @@ def stream_build_silver(spark: SparkSession, folder: str, root: str | None = Non
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the silver stream over every feed file in ``folder`` and return silver.
 
-    The partition grain follows the size of the feeds (see ``partition_grain``).
+    The partition grain follows the size of the feeds at the first run (see ``table_grain``).
     """
     ensure_utc(spark)
     root = root or work_root(spark, folder, "streams")
     path = f"{root}/silver"
-    period, buckets = partition_grain(input_bytes(spark, [folder]))
+    period, buckets = table_grain(spark, path, [feed_path(folder, f) for f in FEED_SCHEMAS])
     q = start_silver_stream(spark, folder, path, f"{root}/checkpoints/silver", f"{root}/staging",
                             buckets=buckets, period=period,
                             max_files_per_trigger=max_files_per_trigger)

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from txnrisk.schemas import FEED_SCHEMAS
+from txnrisk.sources.feeds import feed_path
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of one feed as they land in ``folder``.
 
-    Files named ``<feed>*.parquet`` belong to the feed, so a landing folder
-    can receive many files per feed (and hold other feeds beside them).
+    The feed's files and folders are those that batch jobs read, so a landing
+    folder can receive many per feed (and hold other feeds beside them).
     """
-    reader = (spark.readStream.schema(FEED_SCHEMAS[feed])
-              .option("pathGlobFilter", f"{feed}*.parquet"))
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(feed_path(folder, feed))
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType,

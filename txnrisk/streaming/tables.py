@@ -85,12 +85,12 @@ PERIOD_DAYS = {"day": 1, "week": 7, "month": 30}
 
 
 def input_bytes(spark: SparkSession, paths) -> int:
-    """Total bytes under the given paths (missing paths count 0)."""
+    """Total bytes under the given paths, which may be globs (missing paths count 0)."""
     total = 0
     for path in paths:
         fs, p = _fs(spark, path)
-        if fs.exists(p):
-            total += int(fs.getContentSummary(p).getLength())
+        for found in fs.globStatus(p) or []:
+            total += int(fs.getContentSummary(found.getPath()).getLength())
     return total
 
 
@@ -109,3 +109,18 @@ def partition_grain(total_bytes: int, target_bytes: int = 512 * 1024 * 1024,
             buckets = max(1, min(1024, -(-total_bytes // (slots * target_bytes))))
             return period, int(buckets)
     return "day", 1
+
+
+def table_grain(spark: SparkSession, table: str, inputs: Sequence[str]) -> tuple[str, int]:
+    """The (period, buckets) that ``table`` is partitioned by.
+
+    Chosen from the size of ``inputs`` before the table's first write and kept
+    beside it, since a row must fall into the same partition in every run,
+    however much the input has grown.
+    """
+    path = f"{table}_grain"
+    if not path_exists(spark, path):
+        row = partition_grain(input_bytes(spark, inputs))
+        spark.createDataFrame([row], "period string, buckets int").coalesce(1).write.parquet(path)
+    saved = spark.read.schema("period string, buckets int").parquet(path).first()
+    return saved["period"], saved["buckets"]

@@ -22,8 +22,7 @@ from txnrisk.streaming.sources import table_stream
 from txnrisk.streaming.tables import (
     PERIOD_DAYS,
     ensure_table,
-    input_bytes,
-    partition_grain,
+    table_grain,
     path_exists,
     rewrite_partitions,
 )
@@ -93,7 +92,7 @@ def stream_cell_velocity(spark: SparkSession, folder: str, root: str | None = No
     root = root or work_root(spark, folder, "streams")
     silver_path = f"{root}/silver_batch"
     ensure_table(spark, silver_path, lambda p: build_silver(spark, folder, out=p))
-    period, auto_buckets = partition_grain(input_bytes(spark, [silver_path]))
+    period, auto_buckets = table_grain(spark, f"{root}/velocity_rows", [silver_path])
     buckets = buckets or auto_buckets
     period_days = period_days or PERIOD_DAYS[period]
     rows_path, out = f"{root}/velocity_rows", f"{root}/cell_velocity"
