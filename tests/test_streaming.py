@@ -77,7 +77,7 @@ def test_stream_reruns_change_nothing(spark):
 def test_fine_grained_partitions_give_the_same_result(spark):
     src = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="streams-")
-    vel = velocity.stream_cell_velocity(spark, src, root, buckets=3, period_days=1)
+    vel = velocity.stream_cell_velocity(spark, src, root, grain=("day", 3))
     want = layers.features_frame(spark, src).select("transaction_id", "timestamp", "tx_velocity")
     assert_same_bag(spark_rows(vel), spark_rows(want))
     fan = aggregates.stream_dest_fan_in(spark, src, root, buckets=3, period_days=1)

@@ -22,8 +22,8 @@ def money(col: Column) -> Column:
 
 
 def money_sum(col: Column) -> Column:
-    """Exact sum of amounts, returned as a double. NULL amounts are skipped."""
-    return F.sum(money(col)).cast("double")
+    """Sum of amounts as a double, exact to ten decimals. NULL and NaN amounts are skipped."""
+    return F.sum(F.when(~F.isnan(col), col).cast("decimal(38,10)")).cast("double")
 
 
 def count_where(cond: Column) -> Column:

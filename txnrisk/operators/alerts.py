@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.aggs import count_where, money_sum, ratio
 from txnrisk.functions.scores import bucket_label, probability_bucket
+from txnrisk.operators.windows import join_spread
 from txnrisk.schemas import SCORES_SCHEMA, column_names
 
 ALERT_THRESHOLD = 0.75
@@ -128,7 +129,7 @@ def alert_case_details(alerts: DataFrame, swipes: DataFrame) -> DataFrame:
         swipes.select(F.col("trans_num").alias("transaction_id"), "cc_num", "merchant",
                       "category", "city", "state", "amt"), "transaction_id")
     per_card = joined.groupBy("cc_num").agg(F.count(F.lit(1)).alias("card_alerts"))
-    return joined.join(per_card, "cc_num").select(
+    return join_spread(joined, per_card, "cc_num").select(
         "transaction_id", "fraud_probability", "cc_num", "merchant", "category", "city",
         "state", "amt", "card_alerts")
 

@@ -9,7 +9,7 @@ from txnrisk.functions.aggs import count_where, labelled, money, money_sum, rati
 from txnrisk.functions.geo import haversine_km
 from txnrisk.operators.clean import keep_first
 from txnrisk.operators.sequence import previous_row, prior_totals
-from txnrisk.operators.windows import join_on_keys, trailing_totals
+from txnrisk.operators.windows import join_on_keys, join_spread, trailing_totals
 
 HOUR, DAY = 3600, 86400
 
@@ -117,7 +117,7 @@ def compromised_card_windows(swipes: DataFrame) -> DataFrame:
         F.min("unix_time").alias("_first"), F.max("unix_time").alias("_last"),
         F.count(F.lit(1)).alias("fraud_swipes"), money_sum(F.col("amt")).alias("fraud_amt"))
     legit = swipes.filter(F.col("is_fraud") == 0).select("cc_num", "unix_time")
-    inside = (fraud.select("cc_num", "_first", "_last").join(legit, "cc_num")
+    inside = (join_spread(legit, fraud.select("cc_num", "_first", "_last"), "cc_num")
               .filter(F.col("unix_time").between(F.col("_first"), F.col("_last")))
               .groupBy("cc_num").agg(F.count(F.lit(1)).alias("legit_inside")))
     return fraud.join(inside, "cc_num", "left").select(

@@ -9,12 +9,15 @@ holds more than one bucket of distinct scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from txnrisk.session import cut_lineage
 
 METRIC_SCHEMA = StructType([StructField("metric", StringType()), StructField("value", DoubleType())])
 
@@ -80,13 +83,14 @@ def auc_exact(scored: DataFrame, score: str = "fraud_probability", label: str =
          .groupBy(F.col(score).cast("double").alias("s"))
          .agg(F.sum((F.col(label) == 1).cast("long")).alias("pos"),
               F.sum((F.col(label) == 0).cast("long")).alias("neg")))
+    d = cut_lineage(d)
     fractions = [i / buckets for i in range(1, buckets)]
     # At most ``buckets - 1`` numbers reach the driver, however large the data.
     row = d.select(F.percentile_approx("s", fractions, 10 * buckets).alias("q")).first()
-    edges = sorted(set(row["q"] or []))
+    edges = sorted({x for x in row["q"] or [] if math.isfinite(x)})
     if edges:
-        bounds = F.array(*[F.lit(float(x)) for x in edges])
-        d = d.withColumn("b", F.size(F.filter(bounds, lambda x: x < F.col("s"))))
+        cut = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="s", outputCol="b", handleInvalid="keep")
+        d = cut.transform(d).withColumn("b", F.col("b").cast("int"))
     else:
         d = d.withColumn("b", F.lit(0))
     # Negatives per bucket: at most ``buckets`` numbers; their running total

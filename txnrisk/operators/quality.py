@@ -42,32 +42,31 @@ def _is_string(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, StringType)
 
 
-def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: NULLs, NaNs (floating columns), empty strings
+def column_profile(df: DataFrame, table_name: str, column: str) -> DataFrame:
+    """One row: the column's NULLs, NaNs (floating columns), empty strings
     (string columns) and exact distinct non-NULL values (NaN counted once).
 
-    All columns are profiled in a single aggregation over the table.
+    Rows are first counted per value, so only this column is read and a
+    frequent value is combined before the shuffle.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_total")]
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        aggs.append(count_where(col.isNull()).alias(f"_n{i}"))
-        aggs.append((count_where(F.isnan(col)) if _is_float(df, c)
-                     else F.lit(None).cast("long")).alias(f"_nan{i}"))
-        aggs.append((count_where(col == "") if _is_string(df, c)
-                     else F.lit(None).cast("long")).alias(f"_e{i}"))
-        value = (col + F.lit(0.0)) if _is_float(df, c) else col
-        aggs.append(F.count_distinct(value).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
-                 F.col(f"_nan{i}").alias("nan_count"), F.col(f"_e{i}").alias("empty_count"),
-                 F.col(f"_d{i}").alias("distinct_count"))
-        for i, c in enumerate(df.columns)])
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_total").alias("total_rows"),
-                       F.explode(rows).alias("p")).select(
-        "table_name", "p.column_name", "total_rows", "p.null_count", "p.nan_count",
-        "p.empty_count", "p.distinct_count")
+    value, rows = F.col("value"), F.col("n")
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, rows)), F.lit(0)).cast("long")
+
+    unknown = F.lit(None).cast("long")
+    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        rows_where(F.lit(True)).alias("total_rows"), rows_where(value.isNull()).alias("null_count"),
+        (rows_where(F.isnan(value)) if _is_float(df, column) else unknown).alias("nan_count"),
+        (rows_where(value == "") if _is_string(df, column) else unknown).alias("empty_count"),
+        F.count(value).alias("distinct_count"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+             "total_rows", "null_count", "nan_count", "empty_count", "distinct_count")
+
+
+def null_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """The profile of each column of one table."""
+    return reduce(DataFrame.unionByName, [column_profile(df, table_name, c) for c in df.columns])
 
 
 def feed_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

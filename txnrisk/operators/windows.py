@@ -93,3 +93,10 @@ def join_totals_salted(rows: DataFrame, totals: DataFrame, keys: Sequence[str],
         .otherwise(F.array(F.lit(0).cast("long")))
     salted_totals = totals.withColumn("_salt", F.explode(salts)).drop(at_time)
     return join_on_keys(salted_rows, salted_totals, [*keys, "_salt"]).drop("_salt")
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, salts: int = 32) -> DataFrame:
+    """Join ``per_key`` (one row for each key) to ``rows``, each key's rows spread over ``salts`` tasks."""
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import reports as R
-from txnrisk.plans.layers import feeds, features_frame, silver_frame
+from txnrisk.operators.features import calendar_features, card_merchant_distance
+from txnrisk.plans.layers import feeds, silver_frame
 from txnrisk.schemas import FEED_TAGS
 
 
 def volume_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Total amount per transaction type over the feature table, largest first."""
-    return R.volume_by_type(features_frame(spark, folder))
+    """Total amount per transaction type over silver, largest first."""
+    return R.volume_by_type(silver_frame(spark, folder))
 
 
 def fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud rate and mean amount per (hour of day, day of week)."""
-    return R.fraud_rate_by_hour(features_frame(spark, folder))
+    return R.fraud_rate_by_hour(calendar_features(silver_frame(spark, folder)))
 
 
 def daily_volume_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,7 @@ def daily_volume_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def distance_band_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud rate per 25 km band of cardholder-to-merchant distance."""
-    return R.distance_band_fraud_rate(features_frame(spark, folder))
+    return R.distance_band_fraud_rate(card_merchant_distance(silver_frame(spark, folder)))
 
 
 def amount_band_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,4 +73,4 @@ def sampled_fraud_rate(spark: SparkSession, folder: str, seed: int = 42) -> Data
 
 def index_transaction_types(spark: SparkSession, folder: str) -> DataFrame:
     """Category index of transaction types, as the model numbers them."""
-    return R.index_transaction_types(features_frame(spark, folder))
+    return R.index_transaction_types(silver_frame(spark, folder))

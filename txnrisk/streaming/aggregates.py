@@ -5,61 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.aggs import count_where, money
+from txnrisk.functions.aggs import count_where, money_sum
 from txnrisk.operators.wallet import dest_fan_in
-from txnrisk.plans.layers import build_silver
-from txnrisk.schemas import SILVER_SCHEMA, WALLET_SCHEMA, column_names
+from txnrisk.schemas import WALLET_SCHEMA, column_names
 from txnrisk.session import ensure_utc, work_root
 from txnrisk.sources.feeds import feed_path
-from txnrisk.streaming.sources import feed_stream, table_stream
+from txnrisk.streaming.derived import follow_silver
+from txnrisk.streaming.sources import feed_stream
 from txnrisk.streaming.tables import (
     PERIOD_DAYS,
-    ensure_table,
     path_exists,
     rewrite_partitions,
     table_grain,
 )
 
 
-def hourly_volume(stream: DataFrame) -> DataFrame:
-    """Tumbling one-hour event-time windows per source.
-
-    No watermark: a late row still updates its own window, however late.
-    The state is one row per (hour, source), bounded by the time span, not by
-    the number of rows.
-    """
-    return (stream.filter(F.col("timestamp").isNotNull())
+def hourly_volume(silver: DataFrame) -> DataFrame:
+    """Rows, amount and fraud rows in each one-hour window of event time per source."""
+    return (silver.filter(F.col("timestamp").isNotNull())
             .groupBy(F.window("timestamp", "1 hour").alias("w"), "source_tag")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum(money(F.col("amount"))).alias("_amt"),
+            .agg(F.count(F.lit(1)).alias("rows"), money_sum(F.col("amount")).alias("total_amount"),
                  count_where(F.col("fraud_label") == 1).alias("fraud_rows"))
-            .select(F.col("w.start").alias("window_start"), "source_tag", "rows",
-                    F.col("_amt").cast("double").alias("total_amount"), "fraud_rows"))
-
-
-def _overwrite(path: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return run
+            .select(F.col("w.start").alias("window_start"), "source_tag", "rows", "total_amount", "fraud_rows"))
 
 
 def stream_hourly_volume(spark: SparkSession, folder: str, root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly rows, amount and fraud per source over silver read as a stream.
-
-    Each trigger publishes the complete, updated result (one row per hour and
-    source) by overwriting the result table, so replays are harmless.
-    """
-    ensure_utc(spark)
-    root = root or work_root(spark, folder, "streams")
-    silver_path = f"{root}/silver_batch"
-    ensure_table(spark, silver_path, lambda p: build_silver(spark, folder, out=p))
-    out = f"{root}/hourly_volume"
-    q = (hourly_volume(table_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger))
-         .writeStream.outputMode("complete").foreachBatch(_overwrite(out))
-         .option("checkpointLocation", f"{root}/checkpoints/hourly_volume")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    """Hourly rows, amount and fraud per source, kept up to date as feed rows stream in."""
+    found = follow_silver(spark, folder, root or work_root(spark, folder, "streams"), "hourly_volume",
+                          hourly_volume, "window_start", max_files_per_trigger=max_files_per_trigger)
+    return found if found is not None else spark.createDataFrame(
+        [], "window_start timestamp, source_tag string, rows bigint, total_amount double, fraud_rows bigint")
 
 
 FAN_IN_PARTS = ["_day", "_bucket"]
@@ -86,7 +62,8 @@ def _fan_in_batch(rows_path: str, result_path: str, staging: str, min_originator
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        rewrite_partitions(spark, rows_path, batch, FAN_IN_PARTS, _merge_distinct, staging)
+        rewrite_partitions(spark, rows_path, batch, FAN_IN_PARTS, _merge_distinct,
+                           f"{staging}/fan_in_rows-{batch_id}")
         touched = batch.select(*FAN_IN_PARTS).distinct()
         rows = spark.read.parquet(rows_path)
         k = touched.select(*[F.col(c).alias(f"_t{c}") for c in FAN_IN_PARTS])
@@ -96,7 +73,8 @@ def _fan_in_batch(rows_path: str, result_path: str, staging: str, min_originator
                  .withColumn("_day", F.floor(F.col("day") / period_days).cast("int"))
                  .withColumn("_bucket", F.pmod(F.xxhash64("nameDest"), F.lit(buckets)).cast("int")))
         rewrite_partitions(spark, result_path, fresh, FAN_IN_PARTS,
-                           lambda old_rows, new_rows: new_rows, staging, touched=touched)
+                           lambda old_rows, new_rows: new_rows,
+                           f"{staging}/dest_fan_in-{batch_id}", touched=touched)
         batch.unpersist()
 
     return run

@@ -1,43 +1,28 @@
-"""Alert scoring of feature rows as they arrive."""
+"""Alert scoring of transactions as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators.alerts import project_scores, select_alerts
+from txnrisk.operators.alerts import ALERT_THRESHOLD, project_scores, select_alerts
+from txnrisk.operators.features import build_features
 from txnrisk.operators.model import score_transactions
-from txnrisk.plans.layers import build_features
 from txnrisk.plans.modeling import load_or_train
-from txnrisk.schemas import ALERTS_SCHEMA, FEATURE_SCHEMA
-from txnrisk.session import ensure_utc, work_root
-from txnrisk.sources.layers import read_layer
-from txnrisk.streaming.sources import table_stream
-from txnrisk.streaming.tables import ensure_table
-
-
-def start_alert_stream(spark: SparkSession, model, features_path: str, alerts_path: str,
-                       checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None):
-    """Score new feature files with ``model`` (loaded once, by the caller)
-    and append the high-priority alerts; the file sink and checkpoint make
-    each alert land exactly once across restarts."""
-    stream = table_stream(spark, features_path, FEATURE_SCHEMA, max_files_per_trigger)
-    alerts = select_alerts(project_scores(score_transactions(model, stream)))
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("path", alerts_path).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+from txnrisk.schemas import SCORES_SCHEMA
+from txnrisk.session import work_root
+from txnrisk.streaming.derived import follow_silver
 
 
 def stream_score_alerts(spark: SparkSession, folder: str, root: str | None = None,
+                        min_probability: float = ALERT_THRESHOLD,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alerts of the feature table scored as a stream with the saved model."""
-    ensure_utc(spark)
-    root = root or work_root(spark, folder, "streams")
-    features_path = f"{root}/features_batch"
-    ensure_table(spark, features_path, lambda p: build_features(spark, folder, out=p))
+    """Alerts of all transactions so far, scored with the saved model.
+
+    Scores are kept for every row, so an alert also goes when late rows change
+    its features.
+    """
     model = load_or_train(spark, folder)
-    q = start_alert_stream(spark, model, features_path, f"{root}/alerts",
-                           f"{root}/checkpoints/alerts", max_files_per_trigger=max_files_per_trigger)
-    q.awaitTermination()
-    return read_layer(spark, f"{root}/alerts", schema=ALERTS_SCHEMA)
+    scores = follow_silver(spark, folder, root or work_root(spark, folder, "streams"), "stream_scores",
+                           lambda silver: project_scores(score_transactions(model, build_features(silver))),
+                           look_back=True, max_files_per_trigger=max_files_per_trigger)
+    return select_alerts(scores if scores is not None else spark.createDataFrame([], SCORES_SCHEMA), min_probability)

@@ -109,7 +109,8 @@ def merge_batch(batch_id: int):
 
 def upsert_into(path: str, staging: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        rewrite_partitions(batch.sparkSession, path, batch, PARTS, merge_batch(batch_id), staging)
+        rewrite_partitions(batch.sparkSession, path, batch, PARTS, merge_batch(batch_id),
+                           f"{staging}/silver-{batch_id}")
     return run
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from txnrisk.schemas import FEED_SCHEMAS
 from txnrisk.sources.feeds import feed_path
@@ -20,12 +19,3 @@ def feed_stream(spark: SparkSession, folder: str, feed: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(feed_path(folder, feed))
-
-
-def table_stream(spark: SparkSession, path: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table folder read as a stream of its files."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

@@ -9,10 +9,10 @@ idempotent, so a micro-batch replayed after a failure gives the same table.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,37 +35,61 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if it does not exist or has no files."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def swap_in(staged: DataFrame, path: str, cols: Sequence[str]) -> None:
+    """Replace the partitions of the table that ``staged`` has rows for."""
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
+
+
 def rewrite_partitions(spark: SparkSession, path: str, batch: DataFrame,
                        partition_cols: Sequence[str],
                        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                       staging_root: str, touched: DataFrame | None = None) -> None:
+                       stage: str, touched: DataFrame | None = None) -> None:
     """Replace the partitions ``batch`` touches by ``merge(old_rows, batch)``.
 
     ``touched`` may give the partition values to rewrite (a frame of the
     partition columns); by default those of the batch rows. Old rows are
     selected with a null-safe semi join on the partition columns, which
     Spark turns into partition pruning of the table scan.
+
+    The merged rows are first written to ``stage``, a folder named for the
+    table and the micro-batch. If a job stops while partitions are swapped in,
+    its replay finds them there complete and repeats only the swap, as the
+    table may have lost its old rows.
     """
     cols = list(partition_cols)
+    if path_exists(spark, f"{stage}/_SUCCESS"):
+        staged = read_if_any(spark, stage)
+        if staged is not None:
+            swap_in(staged, path, cols)
+        return
     keys = (touched if touched is not None else batch.select(*cols)).distinct()
-    old = None
-    if path_exists(spark, path):
-        table = spark.read.parquet(path)
+    table, old = read_if_any(spark, path), None
+    if table is not None:
         k = keys.select(*[F.col(c).alias(f"_t{c}") for c in cols])
         cond = reduce(lambda a, b: a & b, [table[c].eqNullSafe(k[f"_t{c}"]) for c in cols])
         old = table.join(F.broadcast(k), cond, "left_semi")
-    merged = merge(old, batch)
+    # Rebalancing on the partition columns writes about one file per
+    # partition; adaptive execution still splits a partition that is hot.
+    merged = merge(old, batch).hint("rebalance", *cols)
     if old is None:
         # Nothing is read from the table, so it can be written in place.
-        (merged.hint("rebalance", *cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+        swap_in(merged, path, cols)
         return
-    stage = f"{staging_root}/{uuid.uuid4().hex}"
-    # Rebalancing on the partition columns writes about one file per
-    # partition; adaptive execution still splits a partition that is hot.
-    merged.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+    merged.write.mode("overwrite").partitionBy(*cols).parquet(stage)
+    swap_in(spark.read.schema(merged.schema).parquet(stage), path, cols)
     remove_own_folder(spark, stage)
 
 
@@ -73,13 +97,6 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     return spark.read.parquet(path).select(*columns)
 
 
-def ensure_table(spark: SparkSession, path: str, build: Callable[[str], object]) -> None:
-    """Write a stream's input table once. A file stream treats its folder as
-    append-only, so an existing table is never rewritten under it."""
-    if not path_exists(spark, path):
-        build(path)
-
-
 # Length in days of each partition period.
 PERIOD_DAYS = {"day": 1, "week": 7, "month": 30}
 

@@ -1,107 +1,28 @@
-"""Grid-cell velocity maintained as silver rows stream in.
-
-Rows are kept in a table partitioned by event period and cell bucket. When
-a micro-batch adds rows to a period, the velocities of that period and of
-the next (whose first hour looks back into it) are recomputed from the stored rows
-with the bounded window of ``operators.windows`` and replaced, so rows
-already published are revised when late rows fall into their hour.
-"""
+"""Grid-cell velocity maintained as feed rows stream in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from txnrisk.functions.geo import geo_grid
-from txnrisk.functions.timecols import epoch_second
-from txnrisk.operators.windows import join_on_keys, trailing_totals
-from txnrisk.plans.layers import build_silver
-from txnrisk.schemas import SILVER_SCHEMA
-from txnrisk.session import ensure_utc, work_root
-from txnrisk.streaming.sources import table_stream
-from txnrisk.streaming.tables import (
-    PERIOD_DAYS,
-    ensure_table,
-    table_grain,
-    path_exists,
-    rewrite_partitions,
-)
-
-PARTS = ["_day", "_cb"]
-CELL = ["lat_grid", "long_grid"]
-
-
-def cell_rows(stream: DataFrame, buckets: int, period_days: int = 1) -> DataFrame:
-    """Rows with their cell, epoch second, period number and cell bucket."""
-    t = epoch_second(F.col("timestamp"))
-    return stream.select(
-        "transaction_id", "timestamp",
-        geo_grid(F.col("lat")).alias("lat_grid"), geo_grid(F.col("long")).alias("long_grid"),
-        t.alias("_t"), F.floor(t / (86400 * period_days)).cast("long").alias("_day"),
-    ).withColumn("_cb", F.pmod(F.xxhash64(*[F.col(c) for c in CELL]), F.lit(buckets)).cast("int"))
-
-
-def _add_rows(batch_id: int):
-    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        fresh = new.withColumn("_batch", F.lit(batch_id).cast("long"))
-        if old is None:
-            return fresh
-        return old.filter(F.col("_batch") != batch_id).unionByName(fresh)
-    return merge
 
+from txnrisk.operators.features import tx_velocity
+from txnrisk.session import work_root
+from txnrisk.streaming.derived import follow_silver
 
-def _velocity_batch(rows_path: str, result_path: str, staging: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        rewrite_partitions(spark, rows_path, batch, PARTS, _add_rows(batch_id), staging)
-        days = batch.select(*PARTS).distinct()
-        touched = days.unionByName(
-            days.filter(F.col("_day").isNotNull()).select((F.col("_day") + 1).alias("_day"), "_cb")
-        ).distinct()
-        # Rows of the touched days and of the day before each (the look-back).
-        needed = touched.unionByName(
-            touched.filter(F.col("_day").isNotNull()).select((F.col("_day") - 1).alias("_day"), "_cb")
-        ).distinct()
-        rows = spark.read.parquet(rows_path)
-        k = needed.select(F.col("_day").alias("_k_day"), F.col("_cb").alias("_k_cb"))
-        part = rows.join(F.broadcast(k), rows["_day"].eqNullSafe(k["_k_day"])
-                         & (rows["_cb"] == k["_k_cb"]), "left_semi")
-        totals = trailing_totals(part, CELL, "_t", 3600, count_name="tx_velocity")
-        t = touched.select(F.col("_day").alias("_u_day"), F.col("_cb").alias("_u_cb"))
-        own = part.join(F.broadcast(t), part["_day"].eqNullSafe(t["_u_day"])
-                        & (part["_cb"] == t["_u_cb"]), "left_semi")
-        fresh = join_on_keys(own, totals, [*CELL, "_t"]).select(
-            "transaction_id", "timestamp", "tx_velocity", *PARTS)
-        rewrite_partitions(spark, result_path, fresh, PARTS,
-                           lambda old_rows, new_rows: new_rows, staging, touched=touched)
-        batch.unpersist()
 
-    return run
+def cell_velocity(silver: DataFrame) -> DataFrame:
+    return tx_velocity(silver.select("transaction_id", "timestamp", "lat", "long")).select(
+        "transaction_id", "timestamp", "tx_velocity")
 
 
 def stream_cell_velocity(spark: SparkSession, folder: str, root: str | None = None,
-                         buckets: int | None = None, period_days: int | None = None,
+                         grain: tuple[str, int] | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """One-hour grid-cell velocity of every silver row, silver read as a stream.
+    """One-hour grid-cell velocity of every silver row, revised when late rows fall into its hour.
 
-    Rows are partitioned by period (``period_days`` days) and cell bucket;
-    both default to a grain that follows the size of the input.
+    ``grain`` is the (period, buckets) of silver's partitions and follows the
+    size of the feeds by default.
     """
-    ensure_utc(spark)
-    root = root or work_root(spark, folder, "streams")
-    silver_path = f"{root}/silver_batch"
-    ensure_table(spark, silver_path, lambda p: build_silver(spark, folder, out=p))
-    period, auto_buckets = table_grain(spark, f"{root}/velocity_rows", [silver_path])
-    buckets = buckets or auto_buckets
-    period_days = period_days or PERIOD_DAYS[period]
-    rows_path, out = f"{root}/velocity_rows", f"{root}/cell_velocity"
-    stream = cell_rows(table_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger),
-                       buckets, period_days)
-    q = (stream.writeStream.foreachBatch(_velocity_batch(rows_path, out, f"{root}/staging"))
-         .option("checkpointLocation", f"{root}/checkpoints/cell_velocity")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "transaction_id string, timestamp timestamp, tx_velocity bigint")
-    return spark.read.parquet(out).select("transaction_id", "timestamp", "tx_velocity")
+    found = follow_silver(spark, folder, root or work_root(spark, folder, "streams"), "cell_velocity",
+                          cell_velocity, look_back=True, grain=grain, max_files_per_trigger=max_files_per_trigger)
+    return found if found is not None else spark.createDataFrame(
+        [], "transaction_id string, timestamp timestamp, tx_velocity bigint")
