@@ -3,8 +3,9 @@
 import os
 import tempfile
 
-from tests.helpers import data_dir
-from txnrisk.plans import batch
+from tests.helpers import FEEDS, data_dir
+from txnrisk.plans import batch, layers
+from txnrisk.sources.feeds import read_feeds
 
 
 def test_batch_reruns_identically_and_audits(spark):
@@ -35,3 +36,19 @@ def test_audit_reports_missing_corrupt_and_empty(spark):
     assert got["silver"] == ("success", 0)
     assert got["gold"] == ("corrupt", None)
     assert got["scores"] == ("missing", None)
+
+
+def test_freshness_reports_lag_and_missing_layers(spark):
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="fresh-")
+    batch.ingest_bronze(spark, folder, root).collect()
+    paths = batch.layer_paths(root)
+    silver = layers.silver_frame(spark, folder)
+    newest = silver.agg({"timestamp": "max"}).first()[0]
+    silver.filter(silver.timestamp < newest).write.parquet(paths["silver"])
+    got = {r.layer: r for r in batch.freshness(spark, read_feeds(spark, folder), paths).collect()}
+    assert set(got) == set(paths)
+    assert all(got[f"bronze_{f}"].lag_seconds == 0 for f in FEEDS)
+    assert got["silver"].lag_seconds == (newest - got["silver"].newest_event).total_seconds() > 0
+    assert got["gold"].newest_event is None and got["gold"].lag_seconds is None
+    assert got["gold"].newest_raw == newest

@@ -178,3 +178,22 @@ def merchant_category_mix(swipes: DataFrame) -> DataFrame:
     return per.join(total, ["merchant", "month"]).select(
         "merchant", "month", "category", "swipes",
         (F.col("swipes") / F.col("_total")).alias("share"))
+
+
+def common_purchase_points(swipes: DataFrame) -> DataFrame:
+    """Per merchant: how many cards used it before their first fraud, how many
+    cards without fraud used it at all, and the share of the former.
+
+    Swipes are reduced to one row per card and merchant first, so a card's
+    window holds at most one row per merchant however often it was used.
+    """
+    visits = swipes.groupBy("cc_num", "merchant").agg(
+        F.min("unix_time").alias("_visit"),
+        F.min(F.when(F.col("is_fraud") == 1, F.col("unix_time"))).alias("_fraud"))
+    first = F.min("_fraud").over(Window.partitionBy("cc_num"))
+    return (visits.withColumn("_first", first).groupBy("merchant")
+            .agg(count_where(F.col("_visit") < F.col("_first")).alias("compromised_cards"),
+                 count_where(F.col("_first").isNull()).alias("clean_cards"))
+            .filter(F.col("compromised_cards") + F.col("clean_cards") > 0)
+            .withColumn("compromised_share", F.col("compromised_cards")
+                        / (F.col("compromised_cards") + F.col("clean_cards"))))

@@ -60,6 +60,15 @@ def conform_card_geo(df: DataFrame, tag: str = TAG_CARD_GEO, strict: bool = True
     ))
 
 
+def event_time(feed: str) -> Column:
+    """The time of a raw row of ``feed``, as its conformed row has it."""
+    if feed == "card_swipes":
+        return parse_timestamp(F.col("trans_date_trans_time"))
+    if feed == "anon_card_txns":
+        return offset_timestamp(F.col("Time"), "second")
+    return offset_timestamp(F.col("step"), "hour")
+
+
 def number_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Collapse identical rows and re-emit each copy with ``_occurrence`` 1..n.
 

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from txnrisk.functions.aggs import count_where
 from txnrisk.operators.features import build_features
 from txnrisk.operators.sampling import rebalance_classes
-from txnrisk.plans.layers import silver_from_feeds
-from txnrisk.plans.modeling import train_job, score_job
+from txnrisk.operators.conform import event_time
+from txnrisk.plans.layers import build_silver, silver_from_feeds
+from txnrisk.plans.modeling import score_job, score_transactions, train_job
 from txnrisk.operators.model import load_model
 from txnrisk.schemas import (
     ALERTS_SCHEMA,
@@ -32,7 +33,7 @@ from txnrisk.schemas import (
     bronze_schema,
 )
 from txnrisk.session import ensure_utc, work_root
-from txnrisk.sources.feeds import feed_path, read_feed, tag_source
+from txnrisk.sources.feeds import feed_path, read_feed, read_feeds, tag_source
 from txnrisk.sources.layers import overwrite_layer, read_layer, replace_layer, write_partitioned
 from txnrisk.streaming.tables import path_exists
 
@@ -55,14 +56,19 @@ def batch_root(spark: SparkSession, folder: str) -> str:
     return work_root(spark, folder, "batch")
 
 
-def land_bronze(spark: SparkSession, feeds: Mapping[str, str], root: str) -> DataFrame:
+def land_bronze(spark: SparkSession, feeds: Mapping[str, str], root: str,
+                feed_fmt: str = "parquet", fmt: str = "parquet") -> DataFrame:
     """Write each feed (declared schema) as a bronze table partitioned by its
-    tag, replacing it; return rows written per source_tag."""
+    tag, replacing it; return rows written per source_tag.
+
+    ``feeds`` maps feed names to paths or patterns of ``feed_fmt`` (parquet or
+    csv) files; ``fmt`` is the storage format of the tables.
+    """
     counts = []
     for feed, path in feeds.items():
         out = f"{root}/bronze/{feed}"
-        write_partitioned(tag_source(read_feed(spark, path, feed), FEED_TAGS[feed]), out)
-        counts.append(read_layer(spark, out, schema=bronze_schema(feed))
+        write_partitioned(tag_source(read_feed(spark, path, feed, feed_fmt), FEED_TAGS[feed]), out, fmt=fmt)
+        counts.append(read_layer(spark, out, fmt, bronze_schema(feed))
                       .agg(F.count(F.lit(1)).alias("rows_written"))
                       .select(F.lit(FEED_TAGS[feed]).alias("source_tag"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)
@@ -75,27 +81,31 @@ def ingest_bronze(spark: SparkSession, folder: str, root: str | None = None) ->
     return land_bronze(spark, feeds, root or batch_root(spark, folder))
 
 
-def read_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_bronze(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     paths = layer_paths(root)
-    return {f: read_layer(spark, paths[f"bronze_{f}"], schema=bronze_schema(f)).drop("source_tag")
+    return {f: read_layer(spark, paths[f"bronze_{f}"], fmt, bronze_schema(f)).drop("source_tag")
             for f in FEED_SCHEMAS}
 
 
-def run_batch(spark: SparkSession, feeds: Mapping[str, str], root: str) -> DataFrame:
-    """Raw feeds to alerts; every step reads the previous step's output."""
+def run_batch(spark: SparkSession, feeds: Mapping[str, str], root: str,
+              feed_fmt: str = "parquet", fmt: str = "parquet") -> DataFrame:
+    """Raw feeds to alerts; every step reads the previous step's output.
+
+    The formats are those of ``land_bronze``; every layer is stored as ``fmt``.
+    """
     ensure_utc(spark)
-    land_bronze(spark, feeds, root).collect()
-    b = read_bronze(spark, root)
+    land_bronze(spark, feeds, root, feed_fmt, fmt).collect()
+    b = read_bronze(spark, root, fmt)
     overwrite_layer(silver_from_feeds(b["card_swipes"], b["anon_card_txns"], b["wallet_txns"]),
-                    f"{root}/silver", SILVER_SCHEMA)
-    silver = read_layer(spark, f"{root}/silver", schema=SILVER_SCHEMA)
-    overwrite_layer(build_features(silver), f"{root}/features", FEATURE_SCHEMA)
-    features = read_layer(spark, f"{root}/features", schema=FEATURE_SCHEMA)
-    replace_layer(rebalance_classes(features), f"{root}/gold")
-    gold = read_layer(spark, f"{root}/gold", schema=GOLD_SCHEMA)
+                    f"{root}/silver", SILVER_SCHEMA, fmt)
+    silver = read_layer(spark, f"{root}/silver", fmt, SILVER_SCHEMA)
+    overwrite_layer(build_features(silver), f"{root}/features", FEATURE_SCHEMA, fmt)
+    features = read_layer(spark, f"{root}/features", fmt, FEATURE_SCHEMA)
+    replace_layer(rebalance_classes(features), f"{root}/gold", fmt)
+    gold = read_layer(spark, f"{root}/gold", fmt, GOLD_SCHEMA)
     train_job(gold, f"{root}/model")
-    score_job(spark, load_model(f"{root}/model"), gold, f"{root}/scores", f"{root}/alerts")
-    return read_layer(spark, f"{root}/alerts", schema=ALERTS_SCHEMA)
+    score_job(spark, load_model(f"{root}/model"), gold, f"{root}/scores", f"{root}/alerts", fmt)
+    return read_layer(spark, f"{root}/alerts", fmt, ALERTS_SCHEMA)
 
 
 def run_fraud_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -112,18 +122,18 @@ def _ensure_batch(spark: SparkSession, folder: str, root: str | None) -> str:
     return root
 
 
-def _read_stored(spark: SparkSession, layer: str, path: str) -> DataFrame:
+def _read_stored(spark: SparkSession, layer: str, path: str, fmt: str) -> DataFrame:
     """A layer with the schema of its files, or the declared one if it is empty and has none."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException as e:
         if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return spark.read.schema(declared_schemas()[layer]).parquet(path)
+        return read_layer(spark, path, fmt, declared_schemas()[layer])
 
 
 def audit_layers(spark: SparkSession, root: str,
-                 expected: Mapping[str, int] | None = None) -> DataFrame:
+                 expected: Mapping[str, int] | None = None, fmt: str = "parquet") -> DataFrame:
     """Per layer: success, missing or corrupt, and its row count.
 
     Every column of every row is decoded (hashed), since a bare count can be
@@ -134,7 +144,7 @@ def audit_layers(spark: SparkSession, root: str,
     rows = []
     for layer, path in layer_paths(root).items():
         try:
-            df = _read_stored(spark, layer, path)
+            df = _read_stored(spark, layer, path, fmt)
             r = df.agg(F.count(F.lit(1)).alias("n"),
                        F.bit_xor(F.xxhash64(*[F.col(c) for c in df.columns])).alias("h")).first()
             rows.append((layer, "success", int(r["n"])))
@@ -164,13 +174,13 @@ def validate_layers(spark: SparkSession, folder: str, root: str | None = None) -
     return audit_layers(spark, _ensure_batch(spark, folder, root))
 
 
-def audit_columns(spark: SparkSession, root: str) -> DataFrame:
+def audit_columns(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Every column of every layer: type, nullability, declared match and
     NULL count, one aggregation per layer."""
     declared = declared_schemas()
     parts = []
     for layer, path in layer_paths(root).items():
-        df = _read_stored(spark, layer, path)
+        df = _read_stored(spark, layer, path, fmt)
         want = {f.name: f.dataType.simpleString() for f in declared[layer].fields}
         counts = df.agg(*[count_where(F.col(c).isNull()).alias(f"_n{i}")
                           for i, c in enumerate(df.columns)])
@@ -187,3 +197,41 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
 def inspect_layer_schemas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Column listing of the seven layers of the batch over ``folder``."""
     return audit_columns(spark, _ensure_batch(spark, folder, root))
+
+
+def freshness(spark: SparkSession, feeds: Mapping[str, DataFrame], paths: Mapping[str, str],
+              fmt: str = "parquet") -> DataFrame:
+    """Per layer: its newest event, the newest one of the raw feeds behind it, and the lag between them.
+
+    A bronze layer is compared with its own feed, the others with all feeds.
+    A layer that is missing or empty, or has no event time, has no newest event and no lag.
+    """
+    raw = reduce(DataFrame.unionByName, [
+        df.agg(F.max(event_time(feed)).alias("newest_raw")).withColumn("_behind", F.array(F.lit(f"bronze_{feed}"), F.lit("")))
+        for feed, df in feeds.items()])
+    raw = raw.select(F.explode("_behind").alias("_behind"), "newest_raw").groupBy("_behind").agg(
+        F.max("newest_raw").alias("newest_raw"))
+    newest = []
+    for layer, path in paths.items():
+        time = event_time(layer.removeprefix("bronze_")) if layer.startswith("bronze_") else F.col("timestamp")
+        stored = (read_layer(spark, path, fmt, declared_schemas()[layer]) if path_exists(spark, path)
+                  else spark.createDataFrame([], declared_schemas()[layer]))
+        newest.append(stored.agg(F.max(time).alias("newest_event")).select(
+            F.lit(layer).alias("layer"), F.lit(layer if layer.startswith("bronze_") else "").alias("_behind"),
+            "newest_event"))
+    return reduce(DataFrame.unionByName, newest).join(raw, "_behind", "left").select(
+        "layer", "newest_event", "newest_raw",
+        (F.unix_seconds("newest_raw") - F.unix_seconds("newest_event")).alias("lag_seconds"))
+
+
+def layer_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each layer that the single jobs keep for ``folder`` lags its raw feeds (running them if none has run)."""
+    ensure_utc(spark)
+    own = layer_paths(work_root(spark, folder))
+    landed = layer_paths(batch_root(spark, folder))
+    paths = {n: landed[n] if n.startswith("bronze_") else p for n, p in own.items()}
+    if not any(path_exists(spark, p) for p in paths.values()):
+        ingest_bronze(spark, folder).collect()
+        build_silver(spark, folder)
+        score_transactions(spark, folder)
+    return freshness(spark, read_feeds(spark, folder), paths)

@@ -77,3 +77,8 @@ def impossible_travel_swipes(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly category mix of each merchant's swipes, to spot drifting merchants."""
     return C.merchant_category_mix(C.dedupe_swipes(raw_swipes(spark, folder)))
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants that many cards had used before their first fraud: where card data was probably stolen."""
+    return C.common_purchase_points(raw_swipes(spark, folder))

@@ -128,3 +128,18 @@ SELECT merchant, month, category, swipes,
        swipes / CAST(sum(swipes) OVER (PARTITION BY merchant, month) AS DOUBLE) AS share
 FROM p
 """
+
+COMMON_PURCHASE_POINTS_SQL = """
+WITH first_fraud AS (
+    SELECT cc_num, MIN(unix_time) AS since FROM card_swipes WHERE is_fraud = 1 GROUP BY cc_num
+), counts AS (
+    SELECT merchant,
+           COUNT(DISTINCT s.cc_num) FILTER (unix_time < since) AS compromised_cards,
+           COUNT(DISTINCT s.cc_num) FILTER (since IS NULL) AS clean_cards
+    FROM card_swipes s LEFT JOIN first_fraud f ON s.cc_num = f.cc_num
+    GROUP BY merchant
+)
+SELECT merchant, compromised_cards, clean_cards,
+       compromised_cards / (compromised_cards + clean_cards)::DOUBLE AS compromised_share
+FROM counts WHERE compromised_cards + clean_cards > 0
+"""

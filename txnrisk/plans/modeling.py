@@ -54,12 +54,12 @@ def load_or_train(spark: SparkSession, folder: str, gold: DataFrame | None = Non
 
 
 def score_job(spark: SparkSession, model: PipelineModel, rows: DataFrame,
-                 scores_path: str, alerts_path: str | None = None) -> DataFrame:
+              scores_path: str, alerts_path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Score ``rows`` into a scores table, and alerts from the written scores."""
-    overwrite_layer(project_scores(ML.score_transactions(model, rows)), scores_path, SCORES_SCHEMA)
-    scores = read_layer(spark, scores_path, schema=SCORES_SCHEMA)
+    overwrite_layer(project_scores(ML.score_transactions(model, rows)), scores_path, SCORES_SCHEMA, fmt)
+    scores = read_layer(spark, scores_path, fmt, SCORES_SCHEMA)
     if alerts_path:
-        overwrite_layer(select_alerts(scores), alerts_path, ALERTS_SCHEMA)
+        overwrite_layer(select_alerts(scores), alerts_path, ALERTS_SCHEMA, fmt)
     return scores
 
 

@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 from txnrisk.schemas import FEED_SCHEMAS, FEED_TAGS
 
 
+#: CSV as feeds deliver it: quotes are doubled inside quoted text, which may hold line breaks.
+#: An empty field is NULL and a quoted empty one is empty text; the marker only tells the two apart.
+#: A header that differs from the declared columns, or a value that does not parse, fails the read.
+CSV_OPTIONS = {
+    "header": "true", "multiLine": "true", "lineSep": "\n", "escape": '"', "nullValue": "\x01",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def feed_path(folder: str, feed: str) -> str:
     """All files and folders of one feed, ``<feed>*.parquet``, inside a folder of Parquet feeds."""
     return f"{folder.rstrip('/')}/{feed}*.parquet"
@@ -37,11 +46,11 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType | None = No
 
     ``path`` may be a glob, in which case all matching files form one feed.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_OPTIONS)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
     return reader.csv(path)
 
 
