@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from txnrisk.functions.aggs import count_where, money, money_sum
 from txnrisk.operators.windows import join_on_keys, trailing_totals
@@ -32,47 +30,21 @@ def hot_destination_share(wallet: DataFrame, k: int = 10) -> DataFrame:
         "total_amount", "originators")
 
 
-_SKETCH_SCHEMA = StructType([
-    StructField("nameDest", StringType()),
-    StructField("rows", LongType()),
-    StructField("is_total", BooleanType()),
-])
-
-
-def _local_heavy_hitters(share: float):
-    def run(batches):
-        counts, total = None, 0
-        for b in batches:
-            vc = b["nameDest"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            total += len(b)
-        if counts is None:
-            return
-        keep = counts[counts >= share * total]
-        yield pd.DataFrame({"nameDest": keep.index.astype(object), "rows": keep.values.astype("int64"),
-                            "is_total": False})
-        yield pd.DataFrame({"nameDest": [None], "rows": [total], "is_total": [True]})
-    return run
-
-
 def heavy_hitter_destinations(wallet: DataFrame, min_share: float = 0.01,
-                              error: float = 0.0005) -> DataFrame:
+                              error: float = 0.0005, tracked: int = 10_000) -> DataFrame:
     """Destinations holding at least ``min_share`` of all rows, in one pass.
 
-    Each task counts its own rows and keeps only destinations with at least
-    ``error`` of them, so at most 1/error entries per task are shuffled
-    however many accounts exist. A destination's estimate misses at most
-    ``error`` x N rows in total, so every destination at ``min_share`` is
-    reported and none below ``min_share - error`` is.
+    A mergeable sketch follows ``tracked`` destinations per task, however many
+    accounts exist; its counts are off by less than ``error`` of all rows. So
+    every destination at ``min_share`` is reported and none below
+    ``min_share - 2 * error`` is.
     """
-    sketch = wallet.select("nameDest").mapInPandas(_local_heavy_hitters(error), _SKETCH_SCHEMA)
-    # The merged sketch is small; materialise it so the data is read once.
-    agg = cut_lineage(sketch.groupBy("is_total", "nameDest").agg(F.sum("rows").alias("rows")))
-    total = agg.filter(F.col("is_total")).select(F.sum("rows")).scalar()
-    return (agg.filter(~F.col("is_total"))
-            .filter(F.col("rows") >= F.lit(min_share - error) * total)
-            .select("nameDest", F.col("rows").alias("rows_estimate"),
-                    (F.col("rows") / total.cast("double")).alias("share_estimate")))
+    most = round(2 / min_share)
+    found = wallet.agg(F.expr(f"approx_top_k(nameDest, {most}, {tracked})").alias("_top"),
+                       F.count(F.lit(1)).alias("_total"))
+    return (found.select(F.inline("_top").alias("nameDest", "rows_estimate"), "_total")
+            .filter(F.col("rows_estimate") >= (min_share - error) * F.col("_total"))
+            .select("nameDest", "rows_estimate", (F.col("rows_estimate") / F.col("_total")).alias("share_estimate")))
 
 
 def distinct_wallet_rows(wallet: DataFrame) -> DataFrame:
