@@ -26,36 +26,47 @@ FEWEST_PIVOTS, MOST_PIVOTS = 64, 4096
 BLOCK_VECTORS = 3000
 
 
-def unit_vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(which vectors are usable, these scaled to length 1 in double precision)."""
+def usable_vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(which vectors are usable, these in double precision)."""
     lists = column.to_pylist()
     fits = np.array([x is not None and len(x) == size and None not in x for x in lists], bool)
     found = np.array([x for x, ok in zip(lists, fits) if ok], float).reshape(-1, size)
     length = np.linalg.norm(found, axis=1)
     good = np.isfinite(length) & (length > 0)
     fits[np.flatnonzero(fits)[~good]] = False
-    return fits, found[good] / length[good, None]
+    return fits, found[good]
+
+
+def to_unit(found: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1."""
+    return found / np.linalg.norm(found, axis=1)[:, None]
+
+
+def component_type(vectors: DataFrame) -> type[np.floating]:
+    """The type that holds the components as they are stored; lists carry them so, since it is the smallest exact form."""
+    return np.float32 if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
 
 
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
-    """(vec_id, copies, unit, pivots) of the usable vectors, with the numbers of their nearest pivots in order."""
+    """(vec_id, copies, vector, pivots) of the usable vectors, with the numbers of their nearest pivots in order."""
+    stored = component_type(vectors)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            fits, unit = unit_vectors(rows.column("embedding"), pivots.shape[1])
-            order = np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)
+            fits, found = usable_vectors(rows.column("embedding"), pivots.shape[1])
+            order = np.argsort(-(to_unit(found) @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)
             kept = rows.filter(pa.array(fits))
             yield pa.RecordBatch.from_arrays(
                 [kept.column("vec_id"), kept.column("copies"),
-                 pa.array([x.tobytes() for x in unit], pa.binary()), pa.array(list(order), pa.list_(pa.int32()))],
-                ["vec_id", "copies", "unit", "pivots"])
+                 pa.array([x.tobytes() for x in found.astype(stored)], pa.binary()), pa.array(list(order), pa.list_(pa.int32()))],
+                ["vec_id", "copies", "vector", "pivots"])
 
     return vectors.select("vec_id", "copies", "embedding").mapInArrow(
-        describe, "vec_id long, copies long, unit binary, pivots array<int>")
+        describe, "vec_id long, copies long, vector binary, pivots array<int>")
 
 
-def compare_lists(described: DataFrame, cosine: float) -> DataFrame:
-    """(vec_id, n_links, linked_id) from all inverted lists.
+def compare_lists(described: DataFrame, cosine: float, stored: type[np.floating]) -> DataFrame:
+    """(vec_id, n_links, linked_id) from all inverted lists, whose vectors have components of type ``stored``.
 
     Each pair of alike vectors is counted in the list of the two lowest
     pivots that they share. Rows with ``linked_id`` connect the vectors of a list.
@@ -65,7 +76,7 @@ def compare_lists(described: DataFrame, cosine: float) -> DataFrame:
         ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
         part, home = table.column("part").to_numpy(), table.column("home").to_numpy()
         key = table.column("key")[0].as_py()
-        unit = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
+        unit = to_unit(np.frombuffer(b"".join(table.column("vector").to_pylist()), stored).reshape(len(ids), -1).astype(float))
         own = np.sort(np.array(table.column("pivots").to_pylist(), np.int64), axis=1)
         alike, count = np.zeros((len(ids), len(ids)), bool), np.zeros(len(ids), np.int64)
         for a in range(0, len(ids), 256):
@@ -113,9 +124,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = NEAR
     usual = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     size = usual["n"] if usual else 1
     sample = distinct.filter(F.size("embedding") == size).orderBy(F.xxhash64("vec_id")).limit(pivots)
-    _, points = unit_vectors(pa.array([r["embedding"] for r in sample.collect()], pa.list_(pa.float64())), size)
-    described = nearest_pivots(distinct, points, nearest)
-    found = cut_lineage(compare_lists(described, cosine))
+    _, points = usable_vectors(pa.array([r["embedding"] for r in sample.collect()], pa.list_(pa.float64())), size)
+    described = nearest_pivots(distinct, to_unit(points), nearest)
+    found = cut_lineage(compare_lists(described, cosine, component_type(vectors)))
     counts = found.filter("linked_id IS NULL").groupBy("vec_id").agg(F.sum("n_links").alias("_others"))
     copies = (rows.join(distinct.filter("copies > 1").select("embedding", F.col("vec_id").alias("first_id"), "copies"), "embedding")
               .join(described.select(F.col("vec_id").alias("first_id")), "first_id", "left_semi"))
