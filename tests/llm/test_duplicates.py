@@ -1,6 +1,7 @@
 """Repeated passages, near copies and near vectors against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from txnrisk.llm import linking, near_duplicates, repeated_spans, vector_neighbors
@@ -80,6 +81,20 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
         assert [found[i].component_id for i in range(len(rows))] == want
 
 
+def test_near_vectors_find_the_links_of_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(100_000, 64))
+    rows[::3] = rng.normal(size=64) + rng.normal(scale=0.28, size=(33_334, 64))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.FixedSizeListArray.from_arrays(rows.ravel(), 64).cast(pa.list_(pa.float64()))})
+    found = vector_neighbors.near_vectors(spark.createDataFrame(table)).toPandas().set_index("vec_id").sort_index()
+    some = np.arange(0, len(rows), 150)
+    want = (unit[some] @ unit.T >= 0.9).sum(axis=1) - 1
+    assert want.min() > 1000
+    assert (found.n_links[some] <= want).all() and found.n_links[some].sum() > 0.99 * want.sum()
+    assert found.component_id[::3].nunique() == 1
+
+
 def test_spanning_links_connect_without_listing_all_pairs():
     u, v = linking.spanning_links(500, lambda i, rest: abs(rest - i) <= 3)
     assert len(u) == 499

@@ -23,6 +23,9 @@ COSINE = 0.9
 NEAREST = 8
 #: The number of pivots is the root of the number of vectors, within these bounds; so lists keep their length.
 FEWEST_PIVOTS, MOST_PIVOTS = 64, 4096
+#: No two pivots are as alike as this. Otherwise a large group of alike vectors fills its own lists of nearest pivots
+#: with members, in an order that differs from vector to vector.
+PIVOT_COSINE = 0.8
 BLOCK_VECTORS = 3000
 
 
@@ -42,6 +45,16 @@ def to_unit(found: np.ndarray) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1)[:, None]
 
 
+def spread_pivots(unit: np.ndarray, number: int) -> np.ndarray:
+    """``number`` pivots, no two alike: rows of ``unit`` as far as they go, then random directions."""
+    fill = to_unit(np.random.default_rng(7).normal(size=(number, unit.shape[1])))
+    found, rest = [], unit
+    while len(rest) and len(found) < number:
+        found.append(rest[0])
+        rest = rest[rest @ rest[0] < PIVOT_COSINE]
+    return np.concatenate([np.array(found).reshape(-1, unit.shape[1]), fill[len(found):]])
+
+
 def component_type(vectors: DataFrame) -> type[np.floating]:
     """The type that holds the components as they are stored; lists carry them so, since it is the smallest exact form."""
     return np.float32 if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
@@ -65,6 +78,20 @@ def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> Data
         describe, "vec_id long, copies long, vector binary, pivots array<int>")
 
 
+def lower_pivots(own: np.ndarray, low: int, high: int) -> list[np.ndarray]:
+    """Bits for the pivots below ``high`` other than ``low`` that several rows of ``own`` have; the most common come first."""
+    row, column = np.nonzero((own < high) & (own != low))
+    _, code, times = np.unique(own[row, column], return_inverse=True, return_counts=True)
+    place = np.argsort(np.argsort(-times, kind="stable"))[code]
+    words = []
+    for first in range(0, int((times > 1).sum()), 64):
+        here = (place >= first) & (place < first + 64)
+        bits = np.zeros(len(own), np.uint64)
+        np.bitwise_or.at(bits, row[here], np.uint64(1) << (place[here] - first).astype(np.uint64))
+        words.append(bits)
+    return words
+
+
 def compare_lists(described: DataFrame, cosine: float, stored: type[np.floating]) -> DataFrame:
     """(vec_id, n_links, linked_id) from all inverted lists, whose vectors have components of type ``stored``.
 
@@ -77,22 +104,21 @@ def compare_lists(described: DataFrame, cosine: float, stored: type[np.floating]
         part, home = table.column("part").to_numpy(), table.column("home").to_numpy()
         key = table.column("key")[0].as_py()
         unit = to_unit(np.frombuffer(b"".join(table.column("vector").to_pylist()), stored).reshape(len(ids), -1).astype(float))
-        own = np.sort(np.array(table.column("pivots").to_pylist(), np.int64), axis=1)
+        own = np.array(table.column("pivots").to_pylist(), np.int64)
+        words = [(bits, np.flatnonzero(bits)) for bits in lower_pivots(own, key >> 32, key & 2**32 - 1)]
         alike, count = np.zeros((len(ids), len(ids)), bool), np.zeros(len(ids), np.int64)
         for a in range(0, len(ids), 256):
-            alike[a:a + 256] = unit[a:a + 256] @ unit.T >= cosine
-            i, j = np.nonzero(alike[a:a + 256])
-            i += a
-            once = (i != j) & ((part[i] != part[j]) | home[i])
-            i, j = i[once], j[once]
-            for b in range(0, len(i), 1 << 17):
-                x, y = i[b:b + (1 << 17)], j[b:b + (1 << 17)]
-                shared = np.zeros((len(x), own.shape[1]), bool)
-                for k in range(own.shape[1]):
-                    shared |= own[x] == own[y][:, k:k + 1]
-                low = np.sort(np.where(shared, own[x], 2**31), axis=1)[:, :2]
-                x, y = x[low[:, 0] << 32 | low[:, 1] == key], y[low[:, 0] << 32 | low[:, 1] == key]
-                count += np.bincount(x, weights=copies[y], minlength=len(ids)).astype(np.int64)
+            b = min(a + 256, len(ids))
+            alike[a:b] = unit[a:b] @ unit.T >= cosine
+            once = alike[a:b] & ((part[a:b, None] != part) | home[a:b, None])
+            once[np.arange(b - a), np.arange(a, b)] = False
+            for bits, rows in words:
+                if 4 * len(rows) > len(ids):
+                    once &= (bits[a:b, None] & bits) == 0
+                else:
+                    mine = rows[np.searchsorted(rows, a):np.searchsorted(rows, b)]
+                    once[np.ix_(mine - a, rows)] &= (bits[mine, None] & bits[rows]) == 0
+            count[a:b] = once @ copies
         u, v = spanning_links(len(ids), lambda i, rest: alike[i, rest])
         has = np.flatnonzero(count)
         return pa.table({"vec_id": np.append(ids[has], ids[u]), "n_links": np.append(count[has], np.zeros_like(u)),
@@ -123,9 +149,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = NEAR
     pivots = min(MOST_PIVOTS, max(FEWEST_PIVOTS, round(distinct.count() ** 0.5)))
     usual = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     size = usual["n"] if usual else 1
-    sample = distinct.filter(F.size("embedding") == size).orderBy(F.xxhash64("vec_id")).limit(pivots)
+    sample = distinct.filter(F.size("embedding") == size).orderBy(F.xxhash64("vec_id")).limit(2 * pivots)
     _, points = usable_vectors(pa.array([r["embedding"] for r in sample.collect()], pa.list_(pa.float64())), size)
-    described = nearest_pivots(distinct, to_unit(points), nearest)
+    described = nearest_pivots(distinct, spread_pivots(to_unit(points), pivots), nearest)
     found = cut_lineage(compare_lists(described, cosine, component_type(vectors)))
     counts = found.filter("linked_id IS NULL").groupBy("vec_id").agg(F.sum("n_links").alias("_others"))
     copies = (rows.join(distinct.filter("copies > 1").select("embedding", F.col("vec_id").alias("first_id"), "copies"), "embedding")
