@@ -64,6 +64,21 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
     assert kept[8].text == "" and kept[0].text == texts[0] and kept[0].n_chars == len(texts[0]) and kept[0].block == "z"
 
 
+def test_repeats_are_found_however_spark_cuts_batches(spark):
+    rng = np.random.default_rng(4)
+    base = [" ".join(rng.choice(WORDS, 300)) for _ in range(20)]
+    rows = [(i, x, "z" * int(n)) for i, (x, n) in enumerate(zip(base + base, rng.integers(0, 5000, 40)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, block string").coalesce(1)
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "9000")
+    try:
+        kept = {r.doc_id: r.text for r in repeated_spans.without_repeats(docs).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert kept == {i: x if i < 20 else "" for i, (_, x, _) in enumerate(rows)}
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 16))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import ragged
+from txnrisk.session import cut_lineage
 
 SPAN = 50
 #: Bytes of an anchor; strings of SPAN bytes hold WINDOWS of them.
@@ -71,28 +72,32 @@ def range_of(anchors: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def as_blocks(docs: DataFrame, columns: list[str], make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """One row per few megabytes of text. The numbers of the blocks are the same in every pass over ``docs``."""
+    """One row per few megabytes of text, stored: another pass over ``docs`` could cut the blocks elsewhere."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for n, rows in enumerate(ragged.chunks(batches)):
             yield pa.RecordBatch.from_pylist([{"block": task << 32 | n, **make(rows)}])
 
-    return docs.select(*columns).mapInArrow(run, schema)
+    return cut_lineage(docs.select(*columns).mapInArrow(run, schema))
 
 
-def shared_anchors(docs: DataFrame, ranges: int) -> DataFrame:
+def shared_anchors(blocks: DataFrame, ranges: int) -> DataFrame:
     """(block, shared): for each range, which of the block's distinct anchors also stand in another document."""
 
-    def report(rows: pa.RecordBatch) -> dict:
-        text, _, _, _, anchor = stretches(*ragged.byte_view(rows.column("text")))
-        found, code = np.unique(anchor, return_inverse=True)
-        low, high = np.full(len(found), len(rows)), np.zeros(len(found), np.int64)
-        np.minimum.at(low, code, text)
-        np.maximum.at(high, code, text)
-        cut = np.searchsorted(range_of(found, ranges), np.arange(ranges + 1))
-        return {"parts": [{"anchors": found[a:b].astype(np.uint32).tobytes(), "range": r, "twice": pack(low[a:b] < high[a:b])}
-                          for r, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]}
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for batch in batches for x in batch.to_pylist()):
+            bounds = unpack(row["bounds"], np.int64)
+            text, _, _, _, anchor = stretches(unpack(row["data"], np.uint8), bounds)
+            found, code = np.unique(anchor, return_inverse=True)
+            low, high = np.full(len(found), len(bounds)), np.zeros(len(found), np.int64)
+            np.minimum.at(low, code, text)
+            np.maximum.at(high, code, text)
+            cut = np.searchsorted(range_of(found, ranges), np.arange(ranges + 1)).tolist()
+            parts = [{"block": row["block"], "range": r, "anchors": found[a:b].astype(np.uint32).tobytes(),
+                      "twice": pack(low[a:b] < high[a:b])} for r, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+            if parts:
+                yield pa.RecordBatch.from_pylist(parts)
 
     def share(table: pa.Table) -> pa.Table:
         anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
@@ -103,8 +108,8 @@ def shared_anchors(docs: DataFrame, ranges: int) -> DataFrame:
         return pa.table({"block": table.column("block"), "range": table.column("range"),
                          "shared": pa.array([pack(both[b - len(x):b]) for x, b in zip(anchors, ends.tolist())], pa.binary())})
 
-    reported = as_blocks(docs, ["text"], report, "block long, parts array<struct<anchors: binary, range: long, twice: binary>>")
-    return (reported.select("block", F.inline("parts")).groupBy("range")
+    return (blocks.select("block", "data", "bounds")
+            .mapInArrow(report, "block long, range long, anchors binary, twice binary").groupBy("range")
             .applyInArrow(share, "block long, range long, shared binary")
             .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("range", "shared"))).alias("shared")))
 
@@ -234,7 +239,7 @@ def repeated_bytes(docs: DataFrame, ranges: int, use: Callable[[np.ndarray, np.n
 
     blocks = as_blocks(docs, list(dict.fromkeys(["doc_id", "text", *keep])), hold,
                        "block long, data binary, bounds binary, rows binary")
-    known = blocks.join(shared_anchors(docs, ranges), "block", "left")
+    known = blocks.join(shared_anchors(blocks, ranges), "block", "left")
     part = "block long, range long, symbols binary, first binary, last binary, low binary"
     answers = (known.mapInArrow(send, part).groupBy("range").applyInArrow(answer, "block long, range long, ids binary")
                .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("range", "ids"))).alias("ids")))
