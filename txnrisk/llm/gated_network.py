@@ -16,6 +16,22 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+class Moments:
+    """Running means of the slopes and of their squares (Adam)."""
+
+    def __init__(self, weights: list[np.ndarray]) -> None:
+        self.mean, self.spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
+        self.updates = 0
+
+    def apply(self, weights: list[np.ndarray], slopes: list[np.ndarray], rate: float) -> None:
+        self.updates += 1
+        for w, g, m, v in zip(weights, slopes, self.mean, self.spread):
+            m += np.float32(0.1) * (g - m)
+            v += np.float32(0.01) * (g * g - v)
+            w += np.float32(rate / (1 - 0.9**self.updates)) * m / (
+                np.sqrt(v * np.float32(1 / (1 - 0.99**self.updates))) + np.float32(1e-6))
+
+
 @dataclasses.dataclass
 class GatedModel:
     """Weights of the model over ``words`` numbered tokens.
@@ -90,58 +106,53 @@ class GatedModel:
                     by_state[at] += error @ self.word_out[a:b]
         return total, by_state
 
-    def fit(self, tokens: np.ndarray, end: int, lanes: int = 64, window: int = 16, passes: int = 2,
-            rate: float = 0.004) -> None:
-        """Truncated backpropagation through time over documents that each close with ``end``.
+    def fit(self, tokens: np.ndarray, end: int, moments: Moments, rate: float, window: int = 16) -> None:
+        """One pass of truncated backpropagation through time over documents that each close with ``end``.
 
         The tokens run in parallel lanes; the state passes from window to
-        window and starts anew after each ``end``.
+        window and starts anew after each ``end``. ``moments`` goes on from call to call.
         """
-        size = self.recurrent.shape[0]
-        steps = len(tokens) // lanes
-        if steps < 1:
+        if not len(tokens):
             return
-        lane = tokens[:steps * lanes].reshape(lanes, steps).T
+        size = self.recurrent.shape[0]
+        lanes = min(len(tokens), max(64, min(256, len(tokens) // 2048)))
+        steps = -(-len(tokens) // lanes)
+        # The last lane is filled up with the first tokens.
+        lane = np.resize(tokens, steps * lanes).reshape(lanes, steps).T
         before = np.vstack([np.full((1, lanes), end), lane[:-1]])
-        mean, spread = ([np.zeros_like(w) for w in self.weights()] for _ in range(2))
-        updates, all_updates = 0, passes * -(-steps // window)
-        for _ in range(passes):
-            state = np.zeros((lanes, size), np.float32)
-            for a in range(0, steps, window):
-                kept, slopes = [], [np.zeros_like(w) for w in self.weights()]
-                for given in before[a:a + window]:
-                    state = np.where((given == end)[:, None], np.float32(0), state)
-                    old, (state, *parts) = state, self.step(state, given)
-                    kept.append((given, old, state, *parts))
-                states = np.concatenate([x[2] for x in kept])
-                target = lane[a:a + window]
-                _, by_state = self.log_chances(states, target.ravel(), slopes)
-                by_state = by_state.reshape(len(kept), lanes, size)
-                later = np.zeros((lanes, size), np.float32)
-                for t in range(len(kept) - 1, -1, -1):
-                    given, old, _, update, reset, candidate, inner = kept[t]
-                    later = later + by_state[t]
-                    raw = later * update * (1 - candidate**2)
-                    gates = [later * (candidate - old) * update * (1 - update), raw * inner * reset * (1 - reset)]
-                    back = np.hstack([*gates, raw * reset])
-                    np.add.at(slopes[0], given, np.hstack([*gates, raw]))
-                    slopes[1] += old.T @ back
-                    later = later * (1 - update) + back @ self.recurrent.T
-                    later[given == end] = 0
-                updates += 1
-                pace = rate * (1 - 0.9 * updates / all_updates)
-                for w, g, m, v in zip(self.weights(), slopes, mean, spread):
-                    g /= target.size
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    w += pace * (m / (1 - 0.9**updates)) / (np.sqrt(v / (1 - 0.99**updates)) + 1e-6)
-
-    def score(self, tokens: np.ndarray, bounds: np.ndarray, end: int, flush: int = 1 << 17) -> np.ndarray:
+        state = np.zeros((lanes, size), np.float32)
+        for a in range(0, steps, window):
+            kept, slopes = [], [np.zeros_like(w) for w in self.weights()]
+            for given in before[a:a + window]:
+                state = np.where((given == end)[:, None], np.float32(0), state)
+                old, (state, *parts) = state, self.step(state, given)
+                kept.append((given, old, state, *parts))
+            target = lane[a:a + window]
+            _, by_state = self.log_chances(np.concatenate([x[2] for x in kept]), target.ravel(), slopes)
+            by_state = by_state.reshape(len(kept), lanes, size)
+            later, by_input = np.zeros((lanes, size), np.float32), []
+            for t in range(len(kept) - 1, -1, -1):
+                given, old, _, update, reset, candidate, inner = kept[t]
+                later = later + by_state[t]
+                raw = later * update * (1 - candidate**2)
+                gates = [later * (candidate - old) * update * (1 - update), raw * inner * reset * (1 - reset)]
+                back = np.hstack([*gates, raw * reset])
+                by_input.append(np.hstack([*gates, raw]))
+                slopes[1] += old.T @ back
+                later = later * (1 - update) + back @ self.recurrent.T
+                later[given == end] = 0
+            given = before[a:a + window][::-1].ravel()
+            order = np.argsort(given, kind="stable")
+            found, first = np.unique(given[order], return_index=True)
+            slopes[0][found] = np.add.reduceat(np.concatenate(by_input)[order], first)
+            moments.apply(self.weights(), [g / np.float32(target.size) for g in slopes], rate)
+
+    def score(self, tokens: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
         """Natural log-probability of each whole document; all close with ``end``.
 
         The documents advance together, longest first, each with its own state.
         """
-        count = np.diff(bounds)
+        count, flush = np.diff(bounds), max(1024, (1 << 22) // len(self.class_bias))
         order = np.argsort(-count, kind="stable")
         start, total = bounds[:-1][order], np.zeros(len(count))
         active = np.searchsorted(-count[order], -np.arange(count.max(initial=0)), side="left")

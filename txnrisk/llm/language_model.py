@@ -17,18 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import ragged
-from txnrisk.llm.gated_network import GatedModel
+from txnrisk.llm.gated_network import GatedModel, Moments
 from txnrisk.session import cut_lineage
 
 #: Distinct words of blocks that one task sums, about.
 RANGE_WORDS = 2_000_000
-#: Most frequent words that the recurrent model tells apart, in classes of CLASS_WORDS; size of its state.
-FREQUENT_WORDS = 1023
-CLASS_WORDS = 32
+#: The recurrent model tells the most frequent words apart, as many as the root of the number of training tokens,
+#: but at least so many. So each is seen often enough to learn from. HIDDEN is the size of its state.
+FEWEST_WORDS = 1023
 HIDDEN = 16
-#: Documents and bytes of text that its weights are fitted on at most; word counts cover all documents.
-SAMPLE_DOCUMENTS = 3000
-SAMPLE_BYTES = 8_000_000
+#: Step size of each pass over the training documents.
+RATES = (0.006, 0.002)
+#: A task fits on about so many tokens for each word told apart, so the weights it sends are few beside its text.
+TOKENS_PER_WORD = 500
+#: Weights that one task averages.
+SLICE = 1 << 14
 #: Words scored together.
 SCORED_WORDS = 3_000_000
 
@@ -113,26 +116,54 @@ def corpus_counts(blocks: DataFrame, frequent: int) -> DataFrame:
                                "top_counts array<long>"))
 
 
-def fit_model(docs: DataFrame, top: np.ndarray, counts: np.ndarray) -> GatedModel:
-    """Fit the recurrent model on a fixed sample of training texts.
+def block_words(parts: list[dict]) -> np.ndarray:
+    """Hashes of a block's distinct words by number; ``parts`` are in order of their ranges."""
+    return np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p["words"], np.uint64) for p in parts)])
+
+
+def fit_model(blocks: DataFrame, top: np.ndarray, counts: np.ndarray, tasks: int) -> GatedModel:
+    """Fit the recurrent model on all training documents.
 
     Tokens 0.. are the ``top`` words (sorted hashes are not needed), then the
     document's end, then all other words; ``counts`` are their corpus counts.
+    In each pass, every task goes on from the same weights with its own
+    documents; the mean of what the tasks find, by number of tokens, is next.
     """
-    model = GatedModel.start(counts.astype(float), HIDDEN, CLASS_WORDS)
-    ids = (docs.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id")
-           .orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS))
-    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(ids), "doc_id")
-             .filter(F.octet_length("text") <= SAMPLE_BYTES // 10).orderBy(F.xxhash64("doc_id"), "text"))
-    sample, size = [], 0
-    for row in texts.select("text").toLocalIterator():
-        size += len(row["text"].encode())
-        if size > SAMPLE_BYTES:
-            break
-        sample.append(row["text"])
-    if sample:
-        hashes, bounds = word_hashes(pa.array(sample, pa.large_string()))
-        model.fit(np.insert(numbered(hashes, top), bounds[1:], len(top)), len(top))
+    model, end = GatedModel.start(counts.astype(float), HIDDEN, max(1, round(len(counts) ** 0.5))), len(top)
+    rows = blocks.select("held_out", "n_words", "codes", F.transform("parts", lambda p: F.struct(
+        p["range"].alias("range"), p["words"].alias("words"))).alias("parts")).coalesce(tasks)
+
+    def average(table: pa.Table) -> pa.Table:
+        sizes, total = table.column("tokens").to_pylist(), 0
+        for size, values in zip(sizes, table.column("weights")):
+            total = total + np.frombuffer(values.as_buffer(), np.float32) * (size / sum(sizes))
+        return pa.table({"slice": table.column("slice")[:1], "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    for rate in RATES:
+
+        def fit(batches: Iterable[pa.RecordBatch], rate: float = rate) -> Iterator[pa.RecordBatch]:
+            moments, seen = Moments(model.weights()), 0
+            for row in (x for batch in batches for x in batch.to_pylist()):
+                names = numbered(block_words(sorted(row["parts"], key=lambda p: p["range"])), top)
+                size = np.array(row["n_words"], np.int64)
+                tokens = np.insert(names[np.frombuffer(zlib.decompress(row["codes"]), np.uint32)], np.cumsum(size), end)
+                tokens = tokens[np.repeat(~np.array(row["held_out"], bool), size + 1)]
+                model.fit(tokens, end, moments, rate)
+                seen += len(tokens)
+            if seen:
+                flat = np.concatenate([w.ravel() for w in model.weights()])
+                cuts = range(0, len(flat), SLICE)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(cuts)), pa.int32()), pa.array([seen] * len(cuts), pa.int64()),
+                     pa.array([flat[a:a + SLICE].tobytes() for a in cuts], pa.binary())], ["slice", "tokens", "weights"])
+
+        found = (rows.mapInArrow(fit, "slice int, tokens long, weights binary").groupBy("slice")
+                 .applyInArrow(average, "slice int, weights binary").collect())
+        if found:
+            flat, at = np.frombuffer(b"".join(r["weights"] for r in sorted(found)), np.float32), 0
+            for w in model.weights():
+                w[...] = flat[at:at + w.size].reshape(w.shape)
+                at += w.size
     return model
 
 
@@ -157,20 +188,21 @@ def score_documents(docs: DataFrame, ranges: int) -> DataFrame:
     by one; a row without id is in training.
     """
     blocks = cut_lineage(word_blocks(docs, ranges))
-    found = cut_lineage(corpus_counts(blocks, FREQUENT_WORDS))
     sizes = F.arrays_zip("held_out", "n_words")
     totals = blocks.select(F.filter(sizes, lambda x: ~x["held_out"]).alias("x")).select(
         F.size("x").alias("docs"), F.aggregate("x", F.lit(0).cast("long"), lambda a, x: a + x["n_words"]).alias("words")
     ).agg(F.sum("docs"), F.sum("words")).first()
     ends, tokens = totals[0] or 0, (totals[0] or 0) + (totals[1] or 0)
+    frequent = max(FEWEST_WORDS, round(tokens ** 0.5))
+    found = cut_lineage(corpus_counts(blocks, frequent))
     kinds = (found.agg(F.sum("n_distinct")).first()[0] or 0) + (ends > 0)
     top = (found.filter("block IS NULL").select(F.inline(F.arrays_zip("top_words", "top_counts")))
-           .orderBy(F.desc("top_counts"), "top_words").limit(FREQUENT_WORDS).collect())
+           .orderBy(F.desc("top_counts"), "top_words").limit(frequent).collect())
     words = np.array([r["top_words"] for r in top], np.int64).view(np.uint64)
     mass = tokens + 0.5 * (kinds + 1)
     counts = np.array([*(r["top_counts"] for r in top), ends]) + 0.5
     rest = max(mass - counts.sum(), 0.5)
-    model = fit_model(docs, words, np.append(counts, rest))
+    model = fit_model(blocks, words, np.append(counts, rest), max(1, -(-tokens // (TOKENS_PER_WORD * frequent))))
     end = len(words)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +221,7 @@ def score_documents(docs: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 parts = sorted(row["parts"], key=lambda p: p["range"])
-                own = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p["words"], np.uint64) for p in parts)])
+                own = block_words(parts)
                 raw = dict(zip([c["range"] for c in row["found"] or []], [c["counts"] for c in row["found"] or []]))
                 count = np.concatenate([np.zeros(0, np.int64), *(
                     np.frombuffer(zlib.decompress(raw[p["range"]]), np.int64) for p in parts)])
