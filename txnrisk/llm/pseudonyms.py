@@ -30,6 +30,8 @@ SECRET = (r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 TRIAL_KEY = "trial"
 
 VALUES = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE, SECRET])
+#: Found in every text that holds a value, and quicker to look for.
+HINT = r"[0-9@]|AKIA|(?:token|secret|key|password)\s?[=:]"
 
 #: Dates in these 49 spans of 1,461 days (1901 to 2096) trade places; others stay.
 FIRST_DAY, SPANS, SPAN_DAYS = "1901-01-01", 49, 1461
@@ -204,7 +206,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("text", VALUES, -1)
     new = F.array_join(F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)),
                                   lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    has = F.col("text").rlike("[0-9@]") & F.col("text").rlike(VALUES)
+    has = F.col("text").rlike(HINT) & F.col("text").rlike(VALUES)
     out = docs.withColumn("text", F.when(has, new).otherwise(F.col("text")))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out
