@@ -14,6 +14,7 @@ import json
 import unicodedata
 
 import numpy as np
+from tokenizers import normalizers
 
 from txnrisk.llm import ragged
 
@@ -227,9 +228,15 @@ def pa_texts(texts: list[str]):
     return pa.array(texts, pa.large_string())
 
 
+#: Does the same as ``normalise``, more slowly, with the library's newer Unicode tables.
+LIBRARY_FORM = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+
 def normalise(text: str) -> str:
     """Composed and lower-cased character by character, so a capital sigma never becomes a final one."""
     if not text.isascii():
+        if ragged.unknown_character().search(text):
+            return LIBRARY_FORM.normalize_str(text)
         if not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
         text = text.replace("Σ", "σ")

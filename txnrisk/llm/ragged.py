@@ -8,6 +8,7 @@ chunk of its own.
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Regex, pre_tokenizers
 
 CHUNK_BYTES = 4 << 20
 
@@ -114,12 +116,34 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, first
 
 
+@functools.cache
+def unknown_characters() -> str:
+    """The characters that Python's Unicode tables lack; the tokenizer library may know some of them.
+
+    Unicode has no letters or numbers from U+40000 on.
+    """
+    return "".join(c for c in map(chr, range(0x40000)) if unicodedata.category(c) == "Cn")
+
+
+@functools.cache
+def unknown_character() -> re.Pattern[str]:
+    """Matches one of the ``unknown_characters``."""
+    code = np.array([ord(c) for c in unknown_characters()])
+    first = np.flatnonzero(np.diff(code, prepend=-2) != 1)
+    last = np.append(first[1:], len(code)) - 1
+    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(code[first], code[last])) + "]")
+
+
 @functools.cache
 def _classes() -> np.ndarray:
-    """SPACE, LETTER, NUMBER or OTHER for every code point."""
+    """SPACE, LETTER, NUMBER or OTHER for every code point, as the tokenizer library has them."""
     kinds = {"L": LETTER, "N": NUMBER}
     table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)),
                         np.uint8, 0x110000)
+    newer = unknown_characters()
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run, _ in pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(newer):
+            table[[ord(c) for c in run]] = kind
     table[WHITE_SPACE] = SPACE
     return table
 
