@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
+from txnrisk.operators import graph
 from txnrisk.operators.graph import connected_components
 from txnrisk.operators.reports import approx_amount_quantiles
 from txnrisk.plans import cards, layers, reports, wallet
@@ -28,13 +29,15 @@ def union_find(edges):
     return {x: min((y for y in parent if find(y) == find(x))) for x in parent}
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_components_equal_union_find(spark, seed):
+@pytest.mark.parametrize("seed,task_edges", [(0, 1_000_000), (1, 1_000_000), (0, 25)])
+def test_components_equal_union_find(spark, monkeypatch, seed, task_edges):
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
     rnd = random.Random(seed)
     nodes = [f"C{i:03d}" for i in range(120)]
     edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(110)]
     # A long chain needs many rounds of plain label propagation.
     edges += [(f"Z{i:03d}", f"Z{i + 1:03d}") for i in range(60)]
+    edges += [("alone", "alone"), ("é", "z")]
     df = spark.createDataFrame(edges, "u string, v string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == union_find(edges)
