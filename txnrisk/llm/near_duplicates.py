@@ -165,10 +165,15 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
             .groupBy("key", "block").applyInArrow(compare, "u long, v long").distinct())
 
 
-def confirmed_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def confirmed_links(texts: DataFrame, members: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Links (u, v) that connect documents of a ``component`` whose shingle sets are alike enough.
 
-    Two sets are when 100 * intersection >= ``percent`` * union.
+    Two sets are when 100 * intersection >= ``percent`` * union. ``members``
+    has doc_id, digest, n_shingles and component, the group's smallest doc_id.
+
+    A group too large for one task is first compared with that document. What
+    is like it need not meet again, so it is dealt out in parts; only the
+    other documents are copied to every part.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -190,10 +195,28 @@ def confirmed_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         u, v = spanning_links(len(ids), near)
         return pa.table({"u": ids[u], "v": ids[v]})
 
-    weighed = sets.withColumn("_size", F.size("shingles"))
-    return (meet_in_blocks(weighed, "component", "doc_id", "_size", BLOCK_SHINGLES)
-            .select("component", "block", "doc_id", "shingles")
-            .groupBy("component", "block").applyInArrow(compare, "u long, v long").distinct())
+    def with_sets(rows: DataFrame) -> DataFrame:
+        wanted = texts.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+        return shingle_sets(wanted).join(rows, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+
+    large = cut_lineage(members.groupBy("component").agg(F.sum("n_shingles").alias("_all"))
+                        .filter(F.col("_all") > BLOCK_SHINGLES)
+                        .select("component", F.ceil(F.col("_all") / BLOCK_SHINGLES).cast("int").alias("parts")))
+    found, blocks = None, F.array(F.lit(0))
+    if not large.isEmpty():
+        dealt = members.join(large, "component")
+        first = with_sets(dealt.filter("doc_id = component")).select("component", F.col("shingles").alias("first"))
+        both = F.size(F.array_intersect("shingles", "first"))
+        alike = 100 * both >= percent * (F.size("shingles") + F.size("first") - both)
+        compared = cut_lineage(with_sets(dealt).join(first, "component").select("doc_id", "component", "parts", alike.alias("alike")))
+        found = compared.filter("alike AND doc_id != component").select(F.col("component").alias("u"), F.col("doc_id").alias("v"))
+        members = members.join(compared.drop("component"), "doc_id", "left")
+        blocks = (F.when(F.col("parts").isNull(), blocks)
+                  .when(F.col("alike"), F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
+                  .otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rest = (with_sets(members).withColumn("block", F.explode(blocks)).select("component", "block", "doc_id", "shingles")
+            .groupBy("component", "block").applyInArrow(compare, "u long, v long"))
+    return rest if found is None else rest.unionByName(found)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -214,10 +237,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .filter("u != doc_id").select("u", F.col("doc_id").alias("v")))
     distinct = words.join(first, ["digest", "doc_id"], "left_semi")
     groups = link_components(candidate_links(distinct)).withColumnRenamed("node", "doc_id")
-    members = groups.join(distinct.select("doc_id", "digest"), "doc_id")
-    texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = shingle_sets(texts).join(members, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    found = link_components(confirmed_links(sets).unionByName(copies))
+    members = groups.join(distinct.select("doc_id", "digest", "n_shingles"), "doc_id")
+    found = link_components(confirmed_links(docs.select("doc_id", "text"), members).unionByName(copies))
     return (sketches.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -24,6 +24,8 @@ from txnrisk.llm import bpe, ragged
 NEVER = 1 << 62
 #: Last bytes by which the tokens that can end a beginning are looked up.
 ENDING = 4
+#: Pairs of neighbouring tokens that a worker keeps in mind.
+PAIRS = 1 << 18
 
 
 class PrefixEncoder:
@@ -48,7 +50,7 @@ class PrefixEncoder:
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.rank[vocab[a], vocab[b]] = rank
             self.halves[vocab[a + b]] = (vocab[a], vocab[b], rank)
-        self.apart = functools.cache(self.stay_apart)
+        self.apart = functools.lru_cache(PAIRS)(self.stay_apart)
         self.text = {token: name for name, token in vocab.items()}
         #: Ids of the special tokens by how they are written.
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
