@@ -6,6 +6,9 @@ import dataclasses
 
 import numpy as np
 
+#: Multiplications in a product up to which the linear algebra library stays in one thread.
+SINGLE_THREAD = 250_000
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
@@ -16,94 +19,120 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a @ b in parts that the linear algebra library works off in one thread.
+
+    For larger ones it starts threads, which keep a core busy while they wait
+    for the next product; here they would double the time for nothing.
+    """
+    rows = max(1, SINGLE_THREAD // (a.shape[1] * b.shape[1]))
+    if len(a) <= rows:
+        return a @ b
+    return np.concatenate([a[i:i + rows] @ b for i in range(0, len(a), rows)])
+
+
+def outer_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a.T @ b in parts like those of ``product``."""
+    rows = max(1, SINGLE_THREAD // (a.shape[1] * b.shape[1]))
+    return sum((a[i:i + rows].T @ b[i:i + rows] for i in range(rows, len(a), rows)), a[:rows].T @ b[:rows])
+
+
+def with_one(state: np.ndarray) -> np.ndarray:
+    """The state with a constant, whose weights are the biases."""
+    return np.hstack([state, np.ones((len(state), 1), np.float32)])
+
+
 class Moments:
-    """Running means of the slopes and of their squares (Adam)."""
+    """Running means of the slopes and of their squares (Adam), changed only where a window has slopes."""
 
     def __init__(self, weights: list[np.ndarray]) -> None:
+        self.weights = weights
         self.mean, self.spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
-        self.updates = 0
+        self.updates, self.rate = 0, 0.0
 
-    def apply(self, weights: list[np.ndarray], slopes: list[np.ndarray], rate: float) -> None:
+    def next_window(self, rate: float) -> None:
         self.updates += 1
-        for w, g, m, v in zip(weights, slopes, self.mean, self.spread):
-            m += np.float32(0.1) * (g - m)
-            v += np.float32(0.01) * (g * g - v)
-            w += np.float32(rate / (1 - 0.9**self.updates)) * m / (
-                np.sqrt(v * np.float32(1 / (1 - 0.99**self.updates))) + np.float32(1e-6))
+        self.rate = rate
+
+    def apply(self, which: int, rows: slice | np.ndarray, slope: np.ndarray) -> None:
+        """Change the given rows of one weight array."""
+        w, m, v = (x[which][rows] for x in (self.weights, self.mean, self.spread))
+        m += np.float32(0.1) * (slope - m)
+        v += np.float32(0.01) * (slope * slope - v)
+        w += np.float32(self.rate / (1 - 0.9**self.updates)) * m / (
+            np.sqrt(v * np.float32(1 / (1 - 0.99**self.updates))) + np.float32(1e-6))
+        if not isinstance(rows, slice):
+            self.weights[which][rows], self.mean[which][rows], self.spread[which][rows] = w, m, v
+
+
+INPUTS, RECURRENT, CLASS_OUT, WORD_OUT = range(4)
 
 
 @dataclasses.dataclass
 class GatedModel:
-    """Weights of the model over ``words`` numbered tokens.
+    """Weights of the model over numbered tokens, the most frequent first.
 
-    Tokens are in classes of ``width`` by number: the state gives a class,
-    and within the class a token. The last token stands for all rarer words
-    and is alone in its class.
+    The state gives a class, and within the class a token. A class holds an
+    equal share of the roots of the counts, so frequent tokens are in small
+    classes and a token costs little, however many there are. The last two
+    tokens, the end of a text and all rarer words, are alone in their classes.
     """
 
     inputs: np.ndarray
     recurrent: np.ndarray
     class_out: np.ndarray
-    class_bias: np.ndarray
     word_out: np.ndarray
-    word_bias: np.ndarray
-    width: int
+    #: First token of each class, and the number of tokens.
+    bounds: np.ndarray
 
     @classmethod
-    def start(cls, counts: np.ndarray, hidden: int, width: int, seed: int = 7) -> GatedModel:
+    def start(cls, counts: np.ndarray, hidden: int, seed: int = 7) -> GatedModel:
         """A model that at first gives each token its share of ``counts``, whatever came before."""
         rng = np.random.default_rng(seed)
-        words = len(counts)
-        classes = -(-(words - 1) // width) + 1
-        of = np.minimum(np.arange(words) // width, classes - 1)
-        of[-1] = classes - 1
-        mass = np.bincount(of, counts, classes)
+        words = len(counts) - 2
+        share = np.cumsum(np.sqrt(counts[:words]))
+        classes = max(1, round(words**0.5 / 2))
+        place = np.floor(classes * np.concatenate([[0], share[:-1]]) / share[-1]) if words else np.zeros(0)
+        bounds = np.concatenate([np.flatnonzero(np.diff(place, prepend=-1)), words + np.arange(3)])
         draw = lambda *n: rng.normal(0, 0.1, n).astype(np.float32)
-        return cls(draw(words, 3 * hidden), draw(hidden, 3 * hidden), np.zeros((hidden, classes), np.float32),
-                   np.log(mass + 1e-9).astype(np.float32), np.zeros((words, hidden), np.float32),
-                   np.log(counts + 1e-9).astype(np.float32), width)
+        flat = lambda mass: np.vstack([np.zeros((hidden, len(mass)), np.float32), np.log(mass + 1e-9).astype(np.float32)])
+        return cls(draw(len(counts), 3 * hidden), draw(hidden, 3 * hidden), flat(np.add.reduceat(counts, bounds[:-1])),
+                   np.ascontiguousarray(flat(counts).T), bounds)
 
     def weights(self) -> list[np.ndarray]:
-        return [self.inputs, self.recurrent, self.class_out, self.class_bias, self.word_out, self.word_bias]
+        return [self.inputs, self.recurrent, self.class_out, self.word_out]
 
     def step(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
         """(next state, update gate, reset gate, candidate, recurrent part of the candidate)."""
         n = state.shape[1]
-        given, old = self.inputs[token], state @ self.recurrent
+        given, old = self.inputs[token], product(state, self.recurrent)
         gates = sigmoid(given[:, :2 * n] + old[:, :2 * n])
         update, reset = gates[:, :n], gates[:, n:]
         candidate = np.tanh(given[:, 2 * n:] + reset * old[:, 2 * n:])
         return state + update * (candidate - state), update, reset, candidate, old[:, 2 * n:]
 
-    def classes(self, token: np.ndarray) -> np.ndarray:
-        return np.where(token == len(self.inputs) - 1, len(self.class_bias) - 1, token // self.width)
-
     def log_chances(self, state: np.ndarray, token: np.ndarray,
-                    slopes: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """(natural log of each token's probability, slope of their sum by state if ``slopes`` is to be filled)."""
-        of = self.classes(token)
-        chance = log_softmax(state @ self.class_out + self.class_bias)
+                    moments: Moments | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """(natural log of each token's probability, slope of their sum by state if ``moments`` are to learn from it)."""
+        of, given = np.searchsorted(self.bounds, token, side="right") - 1, with_one(state)
+        chance = log_softmax(product(given, self.class_out))
         total, by_state = chance[np.arange(len(of)), of], None
-        if slopes is not None:
+        if moments is not None:
             error = -np.exp(chance)
             error[np.arange(len(of)), of] += 1
-            slopes[2] += state.T @ error
-            slopes[3] += error.sum(axis=0)
-            by_state = error @ self.class_out.T
+            by_state = product(error, self.class_out[:-1].T)
+            moments.apply(CLASS_OUT, slice(None), outer_sum(given, error) / np.float32(len(of)))
         order = np.argsort(of, kind="stable")
-        ends = np.searchsorted(of[order], np.arange(len(self.class_bias)))
-        for k in range(len(self.class_bias) - 1):
-            at = order[ends[k]:ends[k + 1]]
-            if len(at):
-                a, b = k * self.width, min((k + 1) * self.width, len(self.inputs) - 1)
-                inner = log_softmax(state[at] @ self.word_out[a:b].T + self.word_bias[a:b])
-                total[at] += inner[np.arange(len(at)), token[at] - a]
-                if slopes is not None:
-                    error = -np.exp(inner)
-                    error[np.arange(len(at)), token[at] - a] += 1
-                    slopes[4][a:b] += error.T @ state[at]
-                    slopes[5][a:b] += error.sum(axis=0)
-                    by_state[at] += error @ self.word_out[a:b]
+        ends = np.searchsorted(of[order], np.arange(len(self.bounds)))
+        for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.bounds) > 1)).tolist():
+            at, (a, b) = order[ends[k]:ends[k + 1]], self.bounds[k:k + 2]
+            inner, mine = log_softmax(product(given[at], self.word_out[a:b].T)), (np.arange(len(at)), token[at] - a)
+            total[at] += inner[mine]
+            if moments is not None:
+                error = -np.exp(inner)
+                error[mine] += 1
+                by_state[at] += product(error, self.word_out[a:b, :-1])
+                moments.apply(WORD_OUT, slice(a, b), outer_sum(error, given[at]) / np.float32(len(of)))
         return total, by_state
 
     def fit(self, tokens: np.ndarray, end: int, moments: Moments, rate: float, window: int = 16) -> None:
@@ -115,22 +144,23 @@ class GatedModel:
         if not len(tokens):
             return
         size = self.recurrent.shape[0]
-        lanes = min(len(tokens), max(64, min(256, len(tokens) // 2048)))
+        lanes = min(len(tokens), max(64, min(512, len(tokens) // 1024)))
         steps = -(-len(tokens) // lanes)
         # The last lane is filled up with the first tokens.
         lane = np.resize(tokens, steps * lanes).reshape(lanes, steps).T
         before = np.vstack([np.full((1, lanes), end), lane[:-1]])
         state = np.zeros((lanes, size), np.float32)
         for a in range(0, steps, window):
-            kept, slopes = [], [np.zeros_like(w) for w in self.weights()]
+            kept = []
+            moments.next_window(rate)
             for given in before[a:a + window]:
                 state = np.where((given == end)[:, None], np.float32(0), state)
                 old, (state, *parts) = state, self.step(state, given)
                 kept.append((given, old, state, *parts))
             target = lane[a:a + window]
-            _, by_state = self.log_chances(np.concatenate([x[2] for x in kept]), target.ravel(), slopes)
+            _, by_state = self.log_chances(np.concatenate([x[2] for x in kept]), target.ravel(), moments)
             by_state = by_state.reshape(len(kept), lanes, size)
-            later, by_input = np.zeros((lanes, size), np.float32), []
+            later, by_input, by_recurrent = np.zeros((lanes, size), np.float32), [], 0
             for t in range(len(kept) - 1, -1, -1):
                 given, old, _, update, reset, candidate, inner = kept[t]
                 later = later + by_state[t]
@@ -138,21 +168,22 @@ class GatedModel:
                 gates = [later * (candidate - old) * update * (1 - update), raw * inner * reset * (1 - reset)]
                 back = np.hstack([*gates, raw * reset])
                 by_input.append(np.hstack([*gates, raw]))
-                slopes[1] += old.T @ back
-                later = later * (1 - update) + back @ self.recurrent.T
+                by_recurrent = by_recurrent + outer_sum(old, back)
+                later = later * (1 - update) + product(back, self.recurrent.T)
                 later[given == end] = 0
             given = before[a:a + window][::-1].ravel()
             order = np.argsort(given, kind="stable")
             found, first = np.unique(given[order], return_index=True)
-            slopes[0][found] = np.add.reduceat(np.concatenate(by_input)[order], first)
-            moments.apply(self.weights(), [g / np.float32(target.size) for g in slopes], rate)
+            count = np.float32(target.size)
+            moments.apply(INPUTS, found, np.add.reduceat(np.concatenate(by_input)[order], first) / count)
+            moments.apply(RECURRENT, slice(None), by_recurrent / count)
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
         """Natural log-probability of each whole document; all close with ``end``.
 
         The documents advance together, longest first, each with its own state.
         """
-        count, flush = np.diff(bounds), max(1024, (1 << 22) // len(self.class_bias))
+        count, flush = np.diff(bounds), max(1024, (1 << 22) // self.class_out.shape[1])
         order = np.argsort(-count, kind="stable")
         start, total = bounds[:-1][order], np.zeros(len(count))
         active = np.searchsorted(-count[order], -np.arange(count.max(initial=0)), side="left")

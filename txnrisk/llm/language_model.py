@@ -129,7 +129,7 @@ def fit_model(blocks: DataFrame, top: np.ndarray, counts: np.ndarray, tasks: int
     In each pass, every task goes on from the same weights with its own
     documents; the mean of what the tasks find, by number of tokens, is next.
     """
-    model, end = GatedModel.start(counts.astype(float), HIDDEN, max(1, round(len(counts) ** 0.5))), len(top)
+    model, end = GatedModel.start(counts.astype(float), HIDDEN), len(top)
     rows = blocks.select("held_out", "n_words", "codes", F.transform("parts", lambda p: F.struct(
         p["range"].alias("range"), p["words"].alias("words"))).alias("parts")).coalesce(tasks)
 
