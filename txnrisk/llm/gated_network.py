@@ -14,9 +14,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def choose(logits: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(natural log of the probability of each row's ``taken`` column, slopes of these by logit).
+
+    ``logits`` is overwritten. Logits start at 0 or below and far from where
+    they would overflow; the limit is for runaway weights.
+    """
+    np.minimum(logits, np.float32(60), out=logits)
+    row = np.arange(len(logits))
+    own = logits[row, taken]
+    np.exp(logits, out=logits)
+    total = np.einsum("ij->i", logits)
+    logits *= (-1 / total)[:, None]
+    logits[row, taken] += 1
+    return own - np.log(total), logits
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,7 +106,7 @@ class GatedModel:
         place = np.floor(classes * np.concatenate([[0], share[:-1]]) / share[-1]) if words else np.zeros(0)
         bounds = np.concatenate([np.flatnonzero(np.diff(place, prepend=-1)), words + np.arange(3)])
         draw = lambda *n: rng.normal(0, 0.1, n).astype(np.float32)
-        flat = lambda mass: np.vstack([np.zeros((hidden, len(mass)), np.float32), np.log(mass + 1e-9).astype(np.float32)])
+        flat = lambda mass: np.vstack([np.zeros((hidden, len(mass)), np.float32), np.log((mass + 1e-9) / counts.sum()).astype(np.float32)])
         return cls(draw(len(counts), 3 * hidden), draw(hidden, 3 * hidden), flat(np.add.reduceat(counts, bounds[:-1])),
                    np.ascontiguousarray(flat(counts).T), bounds)
 
@@ -114,26 +125,24 @@ class GatedModel:
     def log_chances(self, state: np.ndarray, token: np.ndarray,
                     moments: Moments | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """(natural log of each token's probability, slope of their sum by state if ``moments`` are to learn from it)."""
-        of, given = np.searchsorted(self.bounds, token, side="right") - 1, with_one(state)
-        chance = log_softmax(product(given, self.class_out))
-        total, by_state = chance[np.arange(len(of)), of], None
+        of = np.searchsorted(self.bounds, token, side="right") - 1
+        order = np.argsort(of, kind="stable")
+        of, token, given = of[order], token[order], with_one(state[order])
+        total, error = choose(product(given, self.class_out), of)
         if moments is not None:
-            error = -np.exp(chance)
-            error[np.arange(len(of)), of] += 1
             by_state = product(error, self.class_out[:-1].T)
             moments.apply(CLASS_OUT, slice(None), outer_sum(given, error) / np.float32(len(of)))
-        order = np.argsort(of, kind="stable")
-        ends = np.searchsorted(of[order], np.arange(len(self.bounds)))
+        ends = np.searchsorted(of, np.arange(len(self.bounds)))
         for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.bounds) > 1)).tolist():
-            at, (a, b) = order[ends[k]:ends[k + 1]], self.bounds[k:k + 2]
-            inner, mine = log_softmax(product(given[at], self.word_out[a:b].T)), (np.arange(len(at)), token[at] - a)
-            total[at] += inner[mine]
+            at, (a, b) = slice(ends[k], ends[k + 1]), self.bounds[k:k + 2]
+            inner, error = choose(product(given[at], self.word_out[a:b].T), token[at] - a)
+            total[at] += inner
             if moments is not None:
-                error = -np.exp(inner)
-                error[mine] += 1
                 by_state[at] += product(error, self.word_out[a:b, :-1])
                 moments.apply(WORD_OUT, slice(a, b), outer_sum(error, given[at]) / np.float32(len(of)))
-        return total, by_state
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        return total[back], None if moments is None else by_state[back]
 
     def fit(self, tokens: np.ndarray, end: int, moments: Moments, rate: float, window: int = 16) -> None:
         """One pass of truncated backpropagation through time over documents that each close with ``end``.
