@@ -98,6 +98,20 @@ def first_merchant_visit(swipes: DataFrame) -> DataFrame:
                       F.when(F.col("prior_visits") == 0, 1).otherwise(0).alias("is_first_visit"))
 
 
+def merchant_risk_at_swipe(swipes: DataFrame) -> DataFrame:
+    """Per swipe: labelled swipes and frauds at the same merchant in earlier
+    seconds. Swipes of one second are totalled first, so none sees another's
+    label, and a busy merchant has at most one row a second to order."""
+    seconds = prior_totals(
+        swipes.groupBy("merchant", "unix_time").agg(
+            count_where(labelled(F.col("is_fraud"))).alias("_labelled"), count_where(F.col("is_fraud") == 1).alias("_frauds")),
+        ["merchant"], "unix_time", "unix_time", sums={"prior_swipes": F.col("_labelled"), "prior_frauds": F.col("_frauds")})
+    out = join_on_keys(swipes.select("trans_num", "merchant", "unix_time"),
+                       seconds.select("merchant", "unix_time", "prior_swipes", "prior_frauds"), ["merchant", "unix_time"])
+    return out.select("trans_num", "merchant", "unix_time", "prior_swipes", "prior_frauds",
+                      ratio(F.col("prior_frauds"), F.col("prior_swipes")).alias("prior_fraud_rate"))
+
+
 def time_since_last_swipe(swipes: DataFrame) -> DataFrame:
     """Per swipe: the card's previous swipe, seconds since it and the hop in
     km between the two merchants."""

@@ -82,3 +82,8 @@ def merchant_category_mix(spark: SparkSession, folder: str) -> DataFrame:
 def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants that many cards had used before their first fraud: where card data was probably stolen."""
     return C.common_purchase_points(raw_swipes(spark, folder))
+
+
+def merchant_risk_at_swipe(spark: SparkSession, folder: str) -> DataFrame:
+    """Per swipe, the merchant's fraud record up to the second before."""
+    return C.merchant_risk_at_swipe(swipes(spark, folder))

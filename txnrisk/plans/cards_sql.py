@@ -143,3 +143,13 @@ SELECT merchant, compromised_cards, clean_cards,
        compromised_cards / (compromised_cards + clean_cards)::DOUBLE AS compromised_share
 FROM counts WHERE compromised_cards + clean_cards > 0
 """
+
+MERCHANT_RISK_AT_SWIPE_SQL = f"""
+WITH s AS ({SWIPES_SQL}),
+c AS (SELECT trans_num, merchant, unix_time,
+        count(*) FILTER (WHERE is_fraud IN (0, 1)) OVER w AS prior_swipes,
+        count(*) FILTER (WHERE is_fraud = 1) OVER w AS prior_frauds
+      FROM s WINDOW w AS (PARTITION BY merchant ORDER BY unix_time
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN prior_swipes > 0 THEN prior_frauds / prior_swipes END AS prior_fraud_rate FROM c
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import model as ML
+from txnrisk.operators import validation
 from txnrisk.operators.alerts import alert_quality_by_source, project_scores, select_alerts
 from txnrisk.operators.sampling import assign_split, downsample, rebalance_classes
 from txnrisk.operators.windows import join_on_keys
@@ -144,3 +145,29 @@ def alert_precision_by_source(spark: SparkSession, folder: str) -> DataFrame:
     test = assign_split(downsample(gold, 0.15, SEED), (0.8, 0.2), SEED) \
         .filter(F.col("split") == "test").drop("split")
     return alert_quality_by_source(ML.score_transactions(model, test))
+
+
+def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows known to be fraud or legitimate."""
+    return features_frame(spark, folder).filter(F.col("fraud_label").isin(0, 1))
+
+
+def tune_fraud_model(spark: SparkSession, folder: str, trees: tuple[int, ...] = (30, 50),
+                     depths: tuple[int, ...] = (5, 8)) -> DataFrame:
+    """Compare forests by threefold cross-validation, then train the best on
+    all rows and save it beside the training job's model."""
+    rows = cut_lineage(labelled_features(spark, folder))
+    found = validation.cross_validate(rows, [(t, d) for t in trees for d in depths], seed=SEED)
+    chosen = validation.best_candidate(found)
+    model = ML.fit_pipeline(rebalance_classes(rows, 5.0, SEED), *chosen, seed=SEED)
+    ML.save_model(model, model_path(spark, folder, "model_tuned"))
+    return spark.createDataFrame([(*r, r[:2] == chosen) for r in found],
+                                 "num_trees int, max_depth int, area_under_roc double, chosen boolean")
+
+
+def backtest_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quarter, a forest trained on everything earlier and its metrics on that quarter."""
+    rows = labelled_features(spark, folder).filter("timestamp IS NOT NULL")
+    return spark.createDataFrame(validation.backtest(rows, seed=SEED), (
+        "quarter_start date, history_rows long, test_rows long, fraud_rows long, weighted_precision double, "
+        "weighted_recall double, f1 double, area_under_roc double"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import graph, wallet as W
+from txnrisk.operators import graph, taint, wallet as W
 from txnrisk.plans.layers import feeds
 
 
@@ -40,3 +40,8 @@ def originator_step_velocity(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_ring_components(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts grouped into components connected by transfers and cash-outs."""
     return graph.transfer_ring_components(_wallet(spark, folder))
+
+
+def trace_stolen_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that money from confirmed fraud may have reached, and when."""
+    return taint.trace_stolen_funds(_wallet(spark, folder))

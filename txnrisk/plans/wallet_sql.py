@@ -60,3 +60,14 @@ fraud AS (SELECT c.component, count(*) AS fraud_edges FROM rows_ r
 SELECT c.node AS account, c.component, s.component_size, coalesce(f.fraud_edges, 0) AS fraud_edges
 FROM comp c JOIN sizes s USING (component) LEFT JOIN fraud f USING (component)
 """
+
+TRACE_STOLEN_FUNDS_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT * FROM wallet_txns
+  WHERE type IN ('TRANSFER', 'CASH_OUT') AND nameOrig IS NOT NULL),
+r AS (SELECT nameDest AS account, step FROM m WHERE isFraud = 1
+  UNION SELECT m.nameDest, m.step FROM r JOIN m ON m.nameOrig = r.account AND m.step >= r.step)
+SELECT nameDest AS account, CAST(min(step) AS INTEGER) AS first_step, count(*) AS tainted_moves,
+       CAST(sum(CAST(coalesce(amount, 0) AS DECIMAL(28, 2))) AS DOUBLE) AS tainted_amount
+FROM m LEFT JOIN (SELECT account, min(step) AS first FROM r GROUP BY 1) f ON m.nameOrig = f.account
+WHERE isFraud = 1 OR step >= first GROUP BY 1
+"""
