@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import model as ML
-from txnrisk.operators import validation
+from txnrisk.operators import drift, explain, validation
 from txnrisk.operators.alerts import alert_quality_by_source, project_scores, select_alerts
 from txnrisk.operators.sampling import assign_split, downsample, rebalance_classes
 from txnrisk.operators.windows import join_on_keys
@@ -171,3 +171,14 @@ def backtest_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(validation.backtest(rows, seed=SEED), (
         "quarter_start date, history_rows long, test_rows long, fraud_rows long, weighted_precision double, "
         "weighted_recall double, f1 double, area_under_roc double"))
+
+
+def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feature adds to the fraud probability that the saved model gives each transaction."""
+    model = load_or_train(spark, folder)
+    return explain.explain_scores(model, explain.Trees.read(spark, model_path(spark, folder)), features_frame(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each quarter's features lie from those of all earlier rows."""
+    return drift.feature_drift(features_frame(spark, folder))
