@@ -235,7 +235,8 @@ LIBRARY_FORM = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]
 def normalise(text: str) -> str:
     """Composed and lower-cased character by character, so a capital sigma never becomes a final one."""
     if not text.isascii():
-        if ragged.unknown_character().search(text):
+        # No letter with fewer than three bytes is newer than Python's tables, and most texts hold none with more.
+        if np.frombuffer(text.encode(), np.uint8).max() >= 0xE0 and ragged.unknown_character().search(text):
             return LIBRARY_FORM.normalize_str(text)
         if not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
