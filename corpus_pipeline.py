@@ -28,14 +28,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the passages that an earlier one holds; one that is nothing else stays, with an empty text."""
     return repeated_spans.without_repeats(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with pseudonyms for personal data, by the key in PSEUDONYM_KEY or, without it, a key for trials."""
     return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", pseudonyms.TRIAL_KEY))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The place of every piece of a document in the training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
