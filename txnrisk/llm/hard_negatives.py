@@ -183,7 +183,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors_every: int = 50) -> DataFram
     percent of the positive. Ties go to the smaller vec_id.
 
     Rows without id, label or vector, with a component that is null, not
-    finite or above some 10 million, or with another number of components
+    finite or above a million or so, or with another number of components
     than most, take no part. Rows that repeat a vec_id count once.
     """
     usual = vectors.groupBy(F.size("embedding").alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
