@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money has two decimals; summing it as a decimal makes totals exact and
-# independent of the order in which partitions are combined.
-MONEY = "decimal(20,2)"
+# Summing amounts as decimals makes totals exact and independent of the order
+# in which partitions are combined.
+MONEY = "decimal(38,10)"
 
 
 def cast_amount(col: Column, strict: bool = True) -> Column:
@@ -17,13 +17,13 @@ def cast_amount(col: Column, strict: bool = True) -> Column:
 
 
 def money(col: Column) -> Column:
-    """A double amount as an exact two-decimal value (NaN and NULL become NULL)."""
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col).cast(MONEY)
+    """A double amount as a decimal, exact to ten places (NaN and NULL become NULL)."""
+    return F.when(~F.isnan(col), col).cast(MONEY)
 
 
 def money_sum(col: Column) -> Column:
     """Sum of amounts as a double, exact to ten decimals. NULL and NaN amounts are skipped."""
-    return F.sum(F.when(~F.isnan(col), col).cast("decimal(38,10)")).cast("double")
+    return F.sum(money(col)).cast("double")
 
 
 def count_where(cond: Column) -> Column:

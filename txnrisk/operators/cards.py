@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.aggs import count_where, labelled, money, money_sum, ratio
@@ -19,15 +19,17 @@ def clean_amount(col):
     return F.coalesce(F.nanvl(col, F.lit(None).cast("double")), F.lit(0.0))
 
 
-def dedupe_swipes(card: DataFrame) -> DataFrame:
+def dedupe_swipes(card: DataFrame, *also: Column) -> DataFrame:
     """One row per trans_num: highest is_fraud (NULL lowest), then highest
-    amount; ``amt`` is returned with NULL and NaN read as 0.0."""
+    amount; ``amt`` is returned with NULL and NaN read as 0.0. ``also`` adds
+    aggregates over all rows of the trans_num."""
     rows = card.withColumn("amt", clean_amount(F.col("amt")))
     order = [("is_fraud", True), ("amt", True)] + [
         (c, False) for c in rows.columns if c not in ("trans_num", "is_fraud", "amt")]
     payload = [c for c in rows.columns if c != "trans_num"]
-    return rows.groupBy("trans_num").agg(keep_first(rows, ["trans_num"], order, payload)).select(
-        "trans_num", *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*card.columns)
+    best = rows.groupBy("trans_num").agg(keep_first(rows, ["trans_num"], order, payload), *also)
+    added = [c for c in best.columns if c not in ("trans_num", "_best")]
+    return best.select(*["trans_num" if c == "trans_num" else F.col(f"_best.{c}").alias(c) for c in card.columns], *added)
 
 
 def card_spend_profile(swipes: DataFrame) -> DataFrame:
@@ -72,22 +74,20 @@ def rolling_day_card_spend(swipes: DataFrame) -> DataFrame:
 def card_amount_zscore(swipes: DataFrame) -> DataFrame:
     """Amount against the card's earlier swipes (order: unix_time, trans_num).
 
-    The earlier count, sum and sum of squares are exact, so the variance of
-    identical amounts is exactly zero (and the score NULL).
+    Amounts are summed as differences from the card's first one. Identical
+    amounts so have a variance of exactly zero (and a NULL score), and large
+    amounts lose no digits.
     """
-    amt = money(F.col("amt"))
-    out = prior_totals(swipes, ["cc_num"], "unix_time", "trans_num",
-                       sums={"_s": amt, "_q": amt * amt}, count_name="prior_swipes")
-    n, s, q = F.col("prior_swipes"), F.col("_s"), F.col("_q")
-    mean = (s.cast("double") / n.cast("double"))
-    # n * sum(x^2) - sum(x)^2 is exact in decimals; var = that / (n (n - 1)).
-    m2 = q * n - s * s
-    var = m2.cast("double") / (n * (n - 1)).cast("double")
-    sd = F.sqrt(var)
+    first = swipes.groupBy("cc_num").agg(F.min(F.struct("unix_time", "trans_num", "amt"))["amt"].alias("_first"))
+    rows = join_on_keys(swipes.select("trans_num", "cc_num", "unix_time", "amt"), first, ["cc_num"])
+    d = F.col("amt") - F.col("_first")
+    out = prior_totals(rows, ["cc_num"], "unix_time", "trans_num", sums={"_s": d, "_q": d * d}, count_name="prior_swipes")
+    n, s = F.col("prior_swipes"), F.col("_s")
+    spread = F.col("_q") - s * s / n
     return out.select(
         "trans_num", "cc_num", "amt", "prior_swipes",
-        F.when(n > 0, mean).alias("prior_mean"),
-        F.when((n >= 2) & (m2 > 0), (F.col("amt") - mean) / sd).alias("amt_zscore"))
+        F.when(n > 0, F.col("_first") + s / n).alias("prior_mean"),
+        F.when((n >= 2) & (spread > 0), (d - s / n) / F.sqrt(spread / (n - 1))).alias("amt_zscore"))
 
 
 def first_merchant_visit(swipes: DataFrame) -> DataFrame:

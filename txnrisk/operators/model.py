@@ -95,10 +95,10 @@ def stable_layout(df: DataFrame, keys: Sequence[str] = ("transaction_id", "times
     return df.repartition(n, *keys).sortWithinPartitions(*cols)
 
 
-def fit_pipeline(train: DataFrame, num_trees: int = 30, max_depth: int = 8,
-                 seed: int = 42) -> PipelineModel:
+def fit_pipeline(train: DataFrame, num_trees: int = 30, max_depth: int = 8, seed: int = 42,
+                 numeric: Sequence[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Fit index, one-hot, assembler and forest on the training rows only."""
-    stages = [category_key(), index_category(), one_hot(), assemble_features(),
+    stages = [category_key(), index_category(), one_hot(), assemble_features((*numeric, TYPE_VECTOR)),
               forest(num_trees, max_depth, seed)]
     return Pipeline(stages=stages).fit(stable_layout(train))
 

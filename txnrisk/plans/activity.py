@@ -1,11 +1,12 @@
-"""Grid-cell activity reports."""
+"""Reports of unusual activity: busy grid cells and rows unlike the others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.plans.layers import card_features_frame, features_frame
+from txnrisk.operators import outliers
+from txnrisk.plans.layers import card_features_frame, features_frame, feeds
 from txnrisk.plans.layers_sql import CARD_FEATURES_SQL, FEATURES_SQL
 
 
@@ -39,6 +40,12 @@ def cell_velocity_peaks(spark: SparkSession, folder: str) -> DataFrame:
              F.col("_peak.timestamp").alias("peak_at"), "fraud_rows")
 
 
+def unusual_anon_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Anonymised card rows by how far their components lie from those of all rows."""
+    return outliers.unusual_anon_rows(feeds(spark, folder, "anon_card_txns")["anon_card_txns"])
+
+
+
 # Reference SQL (DuckDB) for the flagship report, ties broken as above.
 
 BUSIEST_CELL_TRANSACTIONS_SQL = f"""

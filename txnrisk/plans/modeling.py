@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import model as ML
-from txnrisk.operators import drift, explain, validation
+from txnrisk.operators import card_history, drift, explain, validation
 from txnrisk.operators.alerts import alert_quality_by_source, project_scores, select_alerts
 from txnrisk.operators.sampling import assign_split, downsample, rebalance_classes
 from txnrisk.operators.windows import join_on_keys
+from txnrisk.plans.cards import swipes
 from txnrisk.plans.layers import build_gold, features_frame
 from txnrisk.schemas import ALERTS_SCHEMA, SCORES_SCHEMA
 from txnrisk.session import cut_lineage, work_root
-from txnrisk.sources.layers import overwrite_layer, read_layer
+from txnrisk.sources.layers import overwrite_layer, read_layer, replace_layer
 from txnrisk.streaming.tables import path_exists
 
 SEED = 42
@@ -182,3 +183,17 @@ def explain_scores(spark: SparkSession, folder: str) -> DataFrame:
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each quarter's features lie from those of all earlier rows."""
     return drift.feature_drift(features_frame(spark, folder))
+
+
+def score_with_card_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every labelled swipe by its card's past, with a forest that never saw the card.
+
+    The features are stored as table ``card_history``, and a forest fitted on
+    all of them as ``model_card_history``, for swipes to come.
+    """
+    path = f"{work_root(spark, folder)}/card_history"
+    replace_layer(card_history.history_features(swipes(spark, folder)), path)
+    scored, model = card_history.score_unseen_cards(read_layer(spark, path))
+    if model is not None:
+        ML.save_model(model, model_path(spark, folder, "model_card_history"))
+    return scored

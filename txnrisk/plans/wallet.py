@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import graph, taint, wallet as W
+from txnrisk.operators import graph, risk_spread, taint, wallet as W
 from txnrisk.plans.layers import feeds
 
 
@@ -45,3 +45,8 @@ def transfer_ring_components(spark: SparkSession, folder: str) -> DataFrame:
 def trace_stolen_funds(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that money from confirmed fraud may have reached, and when."""
     return taint.trace_stolen_funds(_wallet(spark, folder))
+
+
+def spread_wallet_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts by how closely their dealings tie them to known fraud."""
+    return risk_spread.spread_wallet_risk(_wallet(spark, folder))
