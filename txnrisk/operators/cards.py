@@ -74,19 +74,20 @@ def rolling_day_card_spend(swipes: DataFrame) -> DataFrame:
 def card_amount_zscore(swipes: DataFrame) -> DataFrame:
     """Amount against the card's earlier swipes (order: unix_time, trans_num).
 
-    Amounts are summed as differences from the card's first one. Identical
-    amounts so have a variance of exactly zero (and a NULL score), and large
-    amounts lose no digits.
+    For the variance, amounts are summed as differences from the card's first
+    one. Identical amounts so have a variance of exactly zero (and a NULL
+    score), and large amounts lose no digits.
     """
     first = swipes.groupBy("cc_num").agg(F.min(F.struct("unix_time", "trans_num", "amt"))["amt"].alias("_first"))
     rows = join_on_keys(swipes.select("trans_num", "cc_num", "unix_time", "amt"), first, ["cc_num"])
     d = F.col("amt") - F.col("_first")
-    out = prior_totals(rows, ["cc_num"], "unix_time", "trans_num", sums={"_s": d, "_q": d * d}, count_name="prior_swipes")
+    out = prior_totals(rows, ["cc_num"], "unix_time", "trans_num",
+                       sums={"_total": money(F.col("amt")), "_s": d, "_q": d * d}, count_name="prior_swipes")
     n, s = F.col("prior_swipes"), F.col("_s")
     spread = F.col("_q") - s * s / n
     return out.select(
         "trans_num", "cc_num", "amt", "prior_swipes",
-        F.when(n > 0, F.col("_first") + s / n).alias("prior_mean"),
+        F.when(n > 0, F.col("_total").cast("double") / n).alias("prior_mean"),
         F.when((n >= 2) & (spread > 0), (d - s / n) / F.sqrt(spread / (n - 1))).alias("amt_zscore"))
 
 

@@ -87,14 +87,8 @@ def read_bronze(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[st
             for f in FEED_SCHEMAS}
 
 
-def run_batch(spark: SparkSession, feeds: Mapping[str, str], root: str,
-              feed_fmt: str = "parquet", fmt: str = "parquet") -> DataFrame:
-    """Raw feeds to alerts; every step reads the previous step's output.
-
-    The formats are those of ``land_bronze``; every layer is stored as ``fmt``.
-    """
-    ensure_utc(spark)
-    land_bronze(spark, feeds, root, feed_fmt, fmt).collect()
+def build_layers(spark: SparkSession, root: str, fmt: str = "parquet", retrain: bool = True) -> None:
+    """Bronze to alerts, each layer from the one before; without ``retrain``, scored by the model saved last."""
     b = read_bronze(spark, root, fmt)
     overwrite_layer(silver_from_feeds(b["card_swipes"], b["anon_card_txns"], b["wallet_txns"]),
                     f"{root}/silver", SILVER_SCHEMA, fmt)
@@ -103,8 +97,20 @@ def run_batch(spark: SparkSession, feeds: Mapping[str, str], root: str,
     features = read_layer(spark, f"{root}/features", fmt, FEATURE_SCHEMA)
     replace_layer(rebalance_classes(features), f"{root}/gold", fmt)
     gold = read_layer(spark, f"{root}/gold", fmt, GOLD_SCHEMA)
-    train_job(gold, f"{root}/model")
+    if retrain:
+        train_job(gold, f"{root}/model")
     score_job(spark, load_model(f"{root}/model"), gold, f"{root}/scores", f"{root}/alerts", fmt)
+
+
+def run_batch(spark: SparkSession, feeds: Mapping[str, str], root: str,
+              feed_fmt: str = "parquet", fmt: str = "parquet") -> DataFrame:
+    """Raw feeds to alerts; every step reads the previous step's output.
+
+    The formats are those of ``land_bronze``; every layer is stored as ``fmt``.
+    """
+    ensure_utc(spark)
+    land_bronze(spark, feeds, root, feed_fmt, fmt).collect()
+    build_layers(spark, root, fmt)
     return read_layer(spark, f"{root}/alerts", fmt, ALERTS_SCHEMA)
 
 
