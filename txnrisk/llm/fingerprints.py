@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import ragged
+from txnrisk.streaming.tables import input_bytes
 
 #: Bytes in a hashed gram (a power of two) and grams in a window (a power of two).
 GRAM = 8
 WINDOW = 32
+#: Stored bytes of documents for each range of ids.
+RANGE_BYTES = 64 * 1024 * 1024
 
 
 def winnow(data: np.ndarray, bounds: np.ndarray, gram: int = GRAM,
@@ -127,7 +130,7 @@ def with_followers(docs: DataFrame, ranges: int) -> DataFrame:
     dealt = docs.select("doc_id", "text", target).select(
         "doc_id", "text", F.when(F.col("target") < 0, -1 - F.col("target")).otherwise(F.col("target")).alias("range"),
         (F.col("target") < 0).alias("follows"))
-    return dealt.repartition(ranges, "range").sortWithinPartitions("range", "follows", "doc_id", "text")
+    return dealt.repartitionById(ranges, "range").sortWithinPartitions("range", "follows", "doc_id", "text")
 
 
 def compare_with_next(docs: DataFrame, ranges: int, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -172,6 +175,11 @@ def compare_with_next(docs: DataFrame, ranges: int, gram: int = GRAM, window: in
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, and their likeness to an edited copy and to the next document."""
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return compare_with_next(spark.read.parquet(f"{folder}/documents.parquet"), ranges)
+    """Fingerprints of all documents, and their likeness to an edited copy and to the next document.
+
+    The number of ranges follows the size of the stored documents, and is at
+    least the session's number of shuffle partitions.
+    """
+    path = f"{folder}/documents.parquet"
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-input_bytes(spark, [path]) // RANGE_BYTES))
+    return compare_with_next(spark.read.parquet(path), ranges)
