@@ -10,7 +10,6 @@ from txnrisk.operators import model as ML
 from txnrisk.operators import card_history, drift, explain, validation
 from txnrisk.operators.alerts import alert_quality_by_source, project_scores, select_alerts
 from txnrisk.operators.sampling import assign_split, downsample, rebalance_classes
-from txnrisk.operators.windows import join_on_keys
 from txnrisk.plans.cards import swipes
 from txnrisk.plans.layers import build_gold, features_frame
 from txnrisk.schemas import ALERTS_SCHEMA, SCORES_SCHEMA
@@ -90,14 +89,11 @@ def model_reload_consistency(spark: SparkSession, folder: str) -> DataFrame:
     path = model_path(spark, folder)
     fitted, _ = train_job(build_gold(spark, folder), path)
     reloaded = ML.load_model(path)
-    f = cut_lineage(features_frame(spark, folder))
-    keys = ["transaction_id", "timestamp"]
-    a = ML.score_transactions(fitted, f).select(*keys, F.col("fraud_probability").alias("p1"),
-                                                F.col("prediction").alias("d1"))
-    b = ML.score_transactions(reloaded, f).select(*keys, F.col("fraud_probability").alias("p2"),
-                                                  F.col("prediction").alias("d2"))
-    both = join_on_keys(a, b, keys, how="full_outer")
-    differ = ~(F.col("p1").eqNullSafe(F.col("p2")) & F.col("d1").eqNullSafe(F.col("d2")))
+    rows = features_frame(spark, folder)
+    first = ML.score_transactions(fitted, rows).select(
+        *rows.columns, F.struct("fraud_probability", "prediction").alias("_fitted"))
+    both = ML.score_transactions(reloaded, first)
+    differ = ~F.col("_fitted").eqNullSafe(F.struct("fraud_probability", "prediction"))
     return both.agg(F.count(F.lit(1)).alias("compared"),
                     F.count(F.when(differ, 1)).alias("differing"))
 
