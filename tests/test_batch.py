@@ -25,6 +25,13 @@ def test_batch_reruns_identically_and_audits(spark):
     assert cols.filter("NOT matches_declared").count() == 0
 
 
+def test_columns_are_listed_when_only_bronze_was_landed(spark):
+    folder, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="landed-")
+    batch.ingest_bronze(spark, folder, root).collect()
+    found = batch.inspect_layer_schemas(spark, folder, root).collect()
+    assert {r.layer for r in found} == set(batch.layer_paths(root)) and all(r.matches_declared for r in found)
+
+
 def test_audit_reports_missing_corrupt_and_empty(spark):
     root = tempfile.mkdtemp(prefix="audit-")
     paths = batch.layer_paths(root)

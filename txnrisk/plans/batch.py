@@ -201,8 +201,11 @@ def audit_columns(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
 
 
 def inspect_layer_schemas(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Column listing of the seven layers of the batch over ``folder``."""
-    return audit_columns(spark, _ensure_batch(spark, folder, root))
+    """Column listing of the seven layers of the batch over ``folder``, running it first if a layer is missing."""
+    root = root or batch_root(spark, folder)
+    if not all(path_exists(spark, path) for path in layer_paths(root).values()):
+        run_fraud_batch(spark, folder, root)
+    return audit_columns(spark, root)
 
 
 def freshness(spark: SparkSession, feeds: Mapping[str, DataFrame], paths: Mapping[str, str],
