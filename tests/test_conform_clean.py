@@ -11,6 +11,7 @@ from txnrisk.functions.timecols import offset_timestamp
 from txnrisk.operators.clean import dedupe_transactions, flag_outlier, impute_defaults
 from txnrisk.operators.conform import conform_card_anon
 from txnrisk.operators.features import calendar_features
+from txnrisk.operators.quality import dedupe_conflicts, rows_of_repeated_keys
 from txnrisk.schemas import ANON_CARD_SCHEMA, CONFORMED_SCHEMA
 
 
@@ -73,6 +74,18 @@ def test_dedupe_keys_and_survivor(spark):
     assert kept[(None, t1)] == (2.0, "x") and kept[("k", t1)] == (3.0, "b")
 
 
+def test_only_repeated_keys_are_compared(spark):
+    t = dt.datetime(2020, 1, 1)
+    rows = [(f"once{i}", t, 1.0, "a", 0, "s", None, None, None, None) for i in range(2000)]
+    rows += [(key, time, amount, "a", label, "s", None, None, None, None)
+             for key, time in (("twice", t), (None, t), ("twice", None)) for amount, label in ((1.0, 0), (2.0, None), (2.0, None))]
+    df = spark.createDataFrame(rows, CONFORMED_SCHEMA)
+    assert rows_of_repeated_keys(df, ["transaction_id", "timestamp"]).count() == 9
+    found = dedupe_conflicts(df).collect()
+    assert {tuple(r)[:2] for r in found} == {("twice", t), (None, t), ("twice", None)}
+    assert {tuple(r)[3:] for r in found} == {(3, 2, 2, 2, 1.0, 0)}
+
+
 def test_calendar_of_sunday_and_null(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 7, 13),), (None,)], "timestamp timestamp")
     got = [(r.day_of_week, r.is_weekend, r.hour_of_day) for r in calendar_features(df).collect()]

@@ -125,16 +125,27 @@ def valid_card_rows(card: DataFrame) -> DataFrame:
         ("l", _bad_label(F.col("is_fraud")))])) == 0)
 
 
+def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once, and few others.
+
+    Keys are counted by a hash, so a task holds two numbers for each key. Keys
+    that share a hash count together, and some single rows may stay.
+    """
+    hashed = df.withColumn("_key", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return hashed.join(repeated, "_key", "left_semi").drop("_key")
+
+
 def dedupe_conflicts(conformed: DataFrame,
                      keys: Sequence[str] = ("transaction_id", "timestamp")) -> DataFrame:
     """Keys on two or more rows, how their rows disagree and what dedupe keeps.
 
-    Rows are first reduced to distinct rows with their copy counts (partial
-    aggregation), then to one row per key; the kept row follows the same
-    survivor order as deduplication.
+    Rows of keys that occur once are left out first. The others are reduced
+    to distinct rows with their copy counts (partial aggregation), then to one
+    row per key; the kept row follows the same survivor order as deduplication.
     """
     keys = list(keys)
-    per_row = conformed.groupBy(*conformed.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_row = rows_of_repeated_keys(conformed, keys).groupBy(*conformed.columns).agg(F.count(F.lit(1)).alias("_c"))
     order = survivor_order(conformed, keys)
     kept = keep_first(per_row, keys, order, payload=["amount", "fraud_label"], name="_kept")
 
