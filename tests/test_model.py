@@ -63,3 +63,9 @@ def test_vectors_drop_incomplete_rows_and_zero_unseen_types(spark):
     got = {r.transaction_id: r for r in ML.encode_feature_vectors(odd, enc).collect()}
     assert set(got) == {"u"}
     assert got["u"].type_index == n_types and got["u"].features[7:] == [0.0] * n_types
+
+
+def test_no_fitting_task_holds_many_rows(spark):
+    rows = spark.range(450_000).selectExpr("id AS transaction_id", "id % 7 AS timestamp")
+    sizes = [r[1] for r in ML.stable_layout(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 450_000 and max(sizes) < 110_000
