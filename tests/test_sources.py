@@ -2,10 +2,12 @@
 
 import tempfile
 
+import pytest
+
 from tests.helpers import assert_same_bag, data_dir, spark_rows
 from txnrisk.operators.sampling import split_by_label
 from txnrisk.schemas import CARD_SWIPES_SCHEMA, SILVER_SCHEMA
-from txnrisk.sources.feeds import read_csv_feed, read_csv_glob, read_feed, tag_source
+from txnrisk.sources.feeds import CSV_OPTIONS, read_csv_feed, read_csv_glob, read_feed, tag_source
 from txnrisk.sources.layers import SchemaMismatch, overwrite_layer, read_layer, write_partitioned
 
 
@@ -37,3 +39,24 @@ def test_split_by_label_drops_null_and_other_labels(spark):
     legit, fraud = split_by_label(df)
     assert [r.fraud_label for r in legit.collect()] == [0]
     assert [r.fraud_label for r in fraud.collect()] == [1]
+
+
+def test_many_tasks_read_one_csv_file(spark, tmp_path):
+    """Blocks of a few bytes, so that records lie across them; the text is made up."""
+    texts = ["plain", "", None, 'a "quoted" word', "two\nlines", '"\n"\n\n,"', "x" * 90 + "\n" * 5 + "y" * 90, " é\r\n", "\n"]
+    rows = [(k, texts[k % len(texts)], texts[k // 9 % len(texts)]) for k in range(200)]
+    schema = "id int, a string, b string"
+    src = spark.createDataFrame(rows, schema)
+    write = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"} | {"quoteAll": "true"}
+    src.coalesce(1).write.options(**write).csv(f"{tmp_path}/one")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (64, 301, 5000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            back = read_csv_feed(spark, f"{tmp_path}/one", src.schema)
+            assert back.rdd.getNumPartitions() > 1
+            assert_same_bag(spark_rows(back), rows)
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with pytest.raises(Exception, match="differs from the declared columns"):
+        read_csv_feed(spark, f"{tmp_path}/one", src.select("id", "b", "a").schema).collect()
