@@ -105,3 +105,13 @@ def test_amounts_below_a_cent_and_very_large_ones(spark):
     wallet = spark.createDataFrame([(1, "TRANSFER", 0.004, "a", "C", 0), (1, "TRANSFER", 1e19, "b", "C", 0), (2, "TRANSFER", 0.004, "a", "D", 0)], WALLET)
     assert dest_fan_in(wallet).first().total_amount == 1e19
     assert originator_step_velocity(wallet).filter("nameOrig = 'a' AND step = 2").first().amount_24h == pytest.approx(0.008)
+
+
+def test_risk_settles_after_few_steps(spark, monkeypatch):
+    """A made-up chain: adding up walks of growing length until they no longer matter takes more than 50 steps."""
+    rows = spark.createDataFrame([(1, "TRANSFER", 1.0, f"L{k}", f"L{k + 1}", int(k == 0)) for k in range(16)], WALLET)
+    stored, store = [], risk_spread.cut_lineage
+    monkeypatch.setattr(risk_spread, "cut_lineage", lambda df: stored.append(df.columns) or store(df))
+    assert risk_spread.spread_wallet_risk(rows).count() == 17
+    rounds = sum(c[:2] == ["account", "risk"] for c in stored) - 1
+    assert 0 < rounds * risk_spread.STEPS_STORED <= 40
