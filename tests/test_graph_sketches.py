@@ -43,6 +43,16 @@ def test_components_equal_union_find(spark, monkeypatch, seed, task_edges):
     assert got == union_find(edges)
 
 
+def test_named_groups_are_merged_as_numbers(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 5)
+    merged, merge = [], graph._merge_groups
+    monkeypatch.setattr(graph, "_merge_groups", lambda edges, *rest: merged.append(edges.dtypes) or merge(edges, *rest))
+    edges = [(f"C{i}", f"C{i + 1}") for i in range(12)]
+    found = connected_components(spark.createDataFrame(edges, "u string, v string")).collect()
+    assert {r.component for r in found} == {"C0"} and len(found) == 13
+    assert merged == [[("u", "bigint"), ("v", "bigint")]]
+
+
 def test_heavy_hitters_bounds(spark):
     folder = data_dir("sf0.01")
     w = spark.read.parquet(f"{folder}/wallet_txns.parquet")

@@ -126,7 +126,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     # Also nodes whose only edges lead to themselves.
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     current = cut_lineage(join_locally(edges.coalesce(max(1, tasks))))
-    if tasks > 1:
+    if tasks > 1 and edges.schema["u"].dataType.simpleString() == "string":
+        current = _merge_named_groups(current, tasks, max_rounds)
+    elif tasks > 1:
         current = _merge_groups(current, tasks, max_rounds)
     # Every component is now a star around its smallest node.
     star = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
@@ -134,6 +136,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         "node", F.coalesce("component", "node").alias("component"))
 
 
+def _merge_named_groups(edges: DataFrame, tasks: int, max_rounds: int) -> DataFrame:
+    """``_merge_groups`` on numbers in the order of the names, which take less room in every round."""
+    names = cut_lineage(edges.select(F.explode(F.array("u", "v")).alias("name")).distinct().orderBy("name")
+                        .withColumn("id", F.monotonically_increasing_id()))
+
+    def swapped(rows: DataFrame, old: str, new: str) -> DataFrame:
+        for end in ("u", "v"):
+            rows = rows.join(names.select(F.col(old).alias(end), F.col(new).alias("_new")), end).drop(end).withColumnRenamed("_new", end)
+        return rows.select("u", "v")
+
+    return swapped(_merge_groups(swapped(edges, "name", "id"), tasks, max_rounds), "id", "name")
+
+
 def _merge_groups(edges: DataFrame, tasks: int, max_rounds: int) -> DataFrame:
     """Contract ``edges`` until every component is a star around its smallest node."""
     current = cut_lineage(_canonical(edges).coalesce(tasks))
