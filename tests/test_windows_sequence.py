@@ -72,3 +72,12 @@ def test_prior_totals_and_previous_row_equal_brute_force(spark, seed):
                          if k2 == k and t2 is not None and (t2, i2) < (t, tie))
         assert have[tie] == (len(earlier), round(sum(x for _, _, x in earlier), 2))
         assert have_prev[tie] == (earlier[-1][1] if earlier else None)
+
+
+def test_rows_are_read_once_for_their_totals(spark, tmp_path):
+    rows = [("a", None), ("a", None), (None, 90), ("a", 95), ("a", 103), ("a", 103), ("a", 250)]
+    spark.createDataFrame(rows, "k string, t long").write.parquet(str(tmp_path / "rows"))
+    totals = trailing_totals(spark.read.parquet(str(tmp_path / "rows")), ["k"], "t", 10, bucket=100)
+    assert totals._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert {(r.k, r.t): r.window_rows for r in totals.collect()} == {
+        ("a", None): 2, (None, 90): 1, ("a", 95): 1, ("a", 103): 3, ("a", 250): 1}
