@@ -98,3 +98,14 @@ def test_haversine_edges(spark):
     got = [r[0] for r in df.select(haversine_km(*[F.col(c) for c in "abcd"])).collect()]
     assert got[0] == pytest.approx(111.194927, abs=1e-6)
     assert got[1] == 0.0 and got[2] == pytest.approx(20015.087, abs=1e-3)
+
+
+def test_dedupe_moves_each_value_once(spark):
+    rows = spark.createDataFrame([("a", 1, 2.5, "x"), ("a", 1, 7.5, None), ("a", None, 9.0, "y"), (None, 0, -0.5, "z")],
+                                 "transaction_id string, fraud_label int, amount double, place string")
+    kept = dedupe_transactions(rows, ["transaction_id"])
+    assert kept.dtypes == rows.dtypes
+    assert sorted(map(tuple, kept.collect()), key=str) == [("a", 1, 7.5, None), (None, 0, -0.5, "z")]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert aggregate.count("place#") == 2  # whether it is NULL, and its value
