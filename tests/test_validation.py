@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import data_dir
 from txnrisk.operators import model as ML
 from txnrisk.operators import validation
+from txnrisk.operators.sampling import rebalance_classes
 from txnrisk.plans import modeling
 
 
@@ -47,6 +48,25 @@ def test_later_rows_change_no_earlier_result(rows):
     assert [r[1] for r in late] == [180, 362, 546, 730] and sum(r[2] for r in late) == 720
 
 
+def test_many_rows_are_fitted_as_weighted_cells(rows, monkeypatch):
+    many = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).withColumn(
+        "transaction_id", F.concat_ws("-", "transaction_id", "copy")).drop("copy")
+    fitted, fit = [], validation.fit_forest
+
+    def noted(train, **size):
+        fitted.append(train.agg(F.count("*"), F.sum(ML.WEIGHT), F.max(ML.WEIGHT)).first())
+        return fit(train, **size)
+
+    monkeypatch.setattr(validation, "SINGLE_ROWS", 1000)
+    monkeypatch.setattr(validation, "fit_forest", noted)
+    found = validation.backtest(many)
+    assert [r[1] for r in found] == [3600, 7240, 10920, 14600] and all(r[7] > 0.9 for r in found)
+    for (start, *_), (parts, weight, largest) in zip(found, fitted, strict=True):
+        earlier = rebalance_classes(many.filter(F.col("timestamp") < F.lit(start))).count()
+        # Every row counts, in at most 1,000 parts besides one for each of the 900 different rows.
+        assert weight == pytest.approx(earlier) and parts <= 1900 and largest <= earlier / 1000
+
+
 def test_tuned_model_is_saved_beside_the_first(spark):
     folder = data_dir("sf0.001")
     found = modeling.tune_fraud_model(spark, folder, trees=(2, 3), depths=(2,)).collect()
